@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import hashlib
 import os
 
-from logloom.operators import console, delivery, history, parsing, reports, stats, thresholds
+from logloom.operators import console, delivery, history, parsing, reports, stats, thresholds, timeline
 from logloom.plans import collector, producer
 from logloom.plans.ordered import time_splits
 from logloom.session import job_dir
@@ -307,3 +307,13 @@ def dedupe_received_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def frame_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _frame_lines(read_table(spark, tables_dir, "byte_chunks")).select("source", "line_no", "line", "line_bytes")
+
+
+def timeout_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.timeout_reports(_counted(spark, tables_dir), n=10, timeout_s=600, splits=_splits(spark, tables_dir))
+
+
+def timeout_reports_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.timeout_reports(
+        _counted(spark, tables_dir), n=10, timeout_s=600, by=("source",), splits=_splits(spark, tables_dir)
+    )
