@@ -11,11 +11,16 @@ Both run as ``foreachPartition``; inside a streaming query call them from
 from __future__ import annotations
 
 import socket
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# executors receive these helpers by value, so the package need not be installed there
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_TIMEOUT_S = 3.0
 
 

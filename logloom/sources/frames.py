@@ -21,11 +21,12 @@ LINE_BIN = 65_536
 _LATIN1 = "ISO-8859-1"
 
 
-def frame_lines(chunks: DataFrame, seq_bin: int = SEQ_BIN) -> DataFrame:
-    """Terminated, non-empty lines per source: ``source, line_no, line, line_bytes, arrival_ts``.
+def frame_pieces(chunks: DataFrame, seq_bin: int = SEQ_BIN):
+    """Terminated lines (with their line id) and the unterminated tail of each source.
 
-    ``arrival_ts`` is that of the chunk holding the line's LF. The unterminated
-    tail after a source's last LF is dropped; a CR before the LF stays.
+    Returns ``(lines, tails)``: ``lines`` has ``source, _line_id, _text, arrival_ts``
+    (``_text`` in ISO-8859-1, empty lines included); ``tails`` has ``source``,
+    ``_text`` and the ``arrival_ts`` of its last chunk.
     """
     text = chunks.select(
         "source", "seq", "arrival_ts", F.decode(F.col("data"), _LATIN1).alias("_text")
@@ -53,11 +54,25 @@ def frame_lines(chunks: DataFrame, seq_bin: int = SEQ_BIN) -> DataFrame:
             F.array_join(
                 F.transform(F.array_sort(F.collect_list(F.struct("seq", "_piece"))), lambda p: p["_piece"]), ""
             ).alias("_text"),
-            F.max(F.when(ends_here, F.col("arrival_ts"))).alias("arrival_ts"),
+            F.max(F.when(ends_here, F.col("arrival_ts"))).alias("_end_ts"),
+            F.max("arrival_ts").alias("_last_ts"),
         )
-        .filter(F.col("arrival_ts").isNotNull())
     )
-    lines = inner.unionByName(edges).filter(F.length("_text") > 0)
+    terminated = edges.filter(F.col("_end_ts").isNotNull()).select(
+        "source", "_line_id", "_text", F.col("_end_ts").alias("arrival_ts")
+    )
+    tails = edges.filter(F.col("_end_ts").isNull()).select("source", "_text", F.col("_last_ts").alias("arrival_ts"))
+    return inner.unionByName(terminated), tails
+
+
+def frame_lines(chunks: DataFrame, seq_bin: int = SEQ_BIN) -> DataFrame:
+    """Terminated, non-empty lines per source: ``source, line_no, line, line_bytes, arrival_ts``.
+
+    ``arrival_ts`` is that of the chunk holding the line's LF. The unterminated
+    tail after a source's last LF is dropped; a CR before the LF stays.
+    """
+    lines, _ = frame_pieces(chunks, seq_bin)
+    lines = lines.filter(F.length("_text") > 0)
     numbered = running(
         lines.withColumn("_block", F.floor(F.col("_line_id") / LINE_BIN)),
         ["source"],
@@ -68,7 +83,19 @@ def frame_lines(chunks: DataFrame, seq_bin: int = SEQ_BIN) -> DataFrame:
     return numbered.select(
         "source",
         F.col("line_no").cast("bigint").alias("line_no"),
-        F.encode(F.col("_text"), _LATIN1).cast("string").alias("line"),
+        decoded_line("_text").alias("line"),
         F.length("_text").cast("bigint").alias("line_bytes"),
         "arrival_ts",
     )
+
+
+def decoded_line(col: str):
+    """The original bytes of an ISO-8859-1 text column, as a string."""
+    return F.encode(F.col(col), _LATIN1).cast("string")
+
+
+def tail_chunks(tails: DataFrame) -> DataFrame:
+    """Unterminated tails as chunks that sort before every real chunk of their source."""
+    return tails.select(
+        "source", F.lit(-(2**62)).cast("bigint").alias("seq"), "arrival_ts", F.encode("_text", _LATIN1).alias("data")
+    )
