@@ -143,3 +143,5 @@ FROM s
 """
 
 __all__ = [n for n in dir() if n.endswith("_SQL")] + ["PARSED_LINES_CTE"]
+
+COLLECT_STATS_STREAM_SQL = SNAPSHOT_SQL
