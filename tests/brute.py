@@ -67,3 +67,43 @@ def report_timeline(rows, n, timeout_us, start_us):
         saved = (a, x)
         out.append((r_time, "timeout", *snap(a, x)))
     return out
+
+
+LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "UNKNOWN")
+
+
+def _ascii_upper(text):
+    return "".join(chr(ord(c) - 32) if "a" <= c <= "z" else c for c in text)
+
+
+def parse_line(line):
+    """(level, message_length) of a valid formatted line, else None."""
+    if not line:
+        return None
+    c1 = line.find("]")
+    if c1 < 0:
+        return None
+    o2 = line.find("[", c1 + 1)
+    if o2 < 0:
+        return None
+    c2 = line.find("]", o2 + 1)
+    if c2 < 0:
+        return None
+    level = _ascii_upper(line[o2 + 1:c2])
+    if level not in LEVELS:
+        return None
+    body = line[c2 + 1:].lstrip(" \t")
+    return level, len(body.encode("utf-8", "surrogatepass"))
+
+
+def frame(chunks):
+    """chunks: (source, seq, data bytes). Returns {source: [line bytes, ...]} of terminated non-empty lines."""
+    by_source = defaultdict(list)
+    for source, seq, data in chunks:
+        by_source[source].append((seq, data))
+    out = {}
+    for source, parts in by_source.items():
+        stream = b"".join(d for _, d in sorted(parts))
+        pieces = stream.split(b"\n")[:-1]
+        out[source] = [p for p in pieces if p]
+    return out
