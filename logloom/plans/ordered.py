@@ -6,8 +6,11 @@ task. Instead rows are cut into *blocks* that are contiguous in the order:
 1. each row gets a block id, a deterministic, order-preserving function of its
    time (``time_splits`` draws balanced boundaries from approximate quantiles,
    so bursts do not make giant blocks);
-2. rows are hash-partitioned once by ``(keys, block)``; the same exchange
-   feeds both the per-block totals and the in-block window (Spark reuses it);
+2. rows are hash-partitioned once by ``(keys, block)`` and checkpointed to
+   the shared checkpoint folder: the per-block totals and the in-block window
+   both read that copy (which keeps its partitioning, so neither shuffles
+   again), upstream parsing runs once, and a lost executor recovers from the
+   checkpoint instead of the raw input;
 3. exclusive prefix totals over the small block table give each block its
    offsets, which are joined back (broadcast when small, as AQE decides);
 4. an in-block window adds the running values within the block.
@@ -21,6 +24,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.session import checkpoint_root
+
 DEFAULT_ROWS_PER_BLOCK = 200_000
 MAX_BLOCKS = 100_000
 
@@ -86,7 +91,8 @@ def running(
     values = {out: (kind, F.col(v) if isinstance(v, str) else v) for out, (kind, v) in specs.items()}
     staged = df.withColumns({f"_v_{out}": v for out, (_, v) in values.items()})
     part = [*keys, block]
-    x = staged.repartition(*part)
+    checkpoint_root(df.sparkSession)
+    x = staged.repartition(*part).checkpoint()
 
     per_block = x.groupBy(*part).agg(*[_AGG[k](f"_v_{o}").alias(f"_b_{o}") for o, (k, _) in values.items()])
     before = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
