@@ -6,16 +6,17 @@ finds the first ``]``, the next ``[`` and the next ``]``; the text between the
 last two must be a level name. Any text may precede the level bracket, the
 timestamp is optional, and the body starts after spaces and tabs and runs to
 the end of the line (a trailing CR and embedded LF belong to it). Positions
-are found with ``instr``/``locate`` rather than a regular expression, which
-keeps the parser inside whole-stage code generation.
+are found with ``instr``/``locate`` rather than a regular expression, each in
+its own projection, which keeps the parser inside whole-stage code generation
+with every search done once per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.levels import level_name, rank_of
+from logloom.functions.levels import LEVEL_NAMES, ascii_upper, level_name, rank_of
 
 # Layout of the timestamp written into formatted lines (UTC, milliseconds truncated).
 TS_LAYOUT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -63,21 +64,40 @@ def formatted_line(ts: Column | str, level: Column | str, message: Column | str)
     return F.concat(F.lit("["), format_utc(ts), F.lit("] ["), _c(level), F.lit("] "), _c(message))
 
 
+# Helper columns holding the parser's bracket positions (1-based, 0 when absent).
+_CLOSE1, _OPEN2, _CLOSE2, _FOLDED = "_lp_close1", "_lp_open2", "_lp_close2", "_lp_folded"
+LINE_PARTS = (_CLOSE1, _OPEN2, _CLOSE2, _FOLDED)
+
+
+def with_line_parts(df: DataFrame, line: str) -> DataFrame:
+    """Add the bracket positions of the formatted line in column ``line``.
+
+    Each position is its own projection and refers to the previous one by
+    name, so every ``instr``/``locate`` runs once per row; a single nested
+    expression would repeat them in every branch and grow the generated code.
+    Drop ``LINE_PARTS`` once the parsed columns are added.
+    """
+    q = f"`{line}`"
+    return (
+        df.withColumn(_CLOSE1, F.expr(f"instr({q}, ']')"))
+        .withColumn(_OPEN2, F.expr(f"CASE WHEN {_CLOSE1} > 0 THEN locate('[', {q}, {_CLOSE1} + 1) ELSE 0 END"))
+        .withColumn(_CLOSE2, F.expr(f"CASE WHEN {_OPEN2} > 0 THEN locate(']', {q}, {_OPEN2} + 1) ELSE 0 END"))
+        .withColumn(_FOLDED, ascii_upper(F.expr(f"substring({q}, {_OPEN2} + 1, {_CLOSE2} - {_OPEN2} - 1)")))
+    )
+
+
 def parse_line_exprs(line: str) -> dict[str, Column]:
-    """SQL expressions parsing the formatted line in column ``line``."""
+    """Parsed columns of the formatted line in ``line``; needs ``with_line_parts`` first."""
     q = f"`{line}`"
-    close1 = f"instr({q}, ']')"
-    open2 = f"(CASE WHEN {close1} > 0 THEN locate('[', {q}, {close1} + 1) ELSE 0 END)"
-    close2 = f"(CASE WHEN {open2} > 0 THEN locate(']', {q}, {open2} + 1) ELSE 0 END)"
-    level_text = F.expr(f"substring({q}, {open2} + 1, {close2} - {open2} - 1)")
-    level = level_name(level_text)
-    body = strip_leading_blanks(F.expr(f"substring({q}, {close2} + 1)"))
-    ts_text = F.expr(f"CASE WHEN startswith({q}, '[') THEN substring({q}, 2, {close1} - 2) END")
+    folded = F.col(_FOLDED)
+    level = F.when(folded.isin(*LEVEL_NAMES), folded)
+    body = strip_leading_blanks(F.expr(f"substring({q}, {_CLOSE2} + 1)"))
+    ts_text = F.expr(f"CASE WHEN startswith({q}, '[') THEN substring({q}, 2, {_CLOSE1} - 2) END")
     reason = (
         F.when(F.col(line).isNull() | (F.col(line) == ""), F.lit("empty"))
-        .when(F.expr(f"{close1} = 0"), F.lit("no_prefix"))
-        .when(F.expr(f"{open2} = 0"), F.lit("no_level_open"))
-        .when(F.expr(f"{close2} = 0"), F.lit("no_level_close"))
+        .when(F.col(_CLOSE1) == 0, F.lit("no_prefix"))
+        .when(F.col(_OPEN2) == 0, F.lit("no_level_open"))
+        .when(F.col(_CLOSE2) == 0, F.lit("no_level_close"))
         .when(level.isNull(), F.lit("bad_level"))
     )
     return {
@@ -90,23 +110,39 @@ def parse_line_exprs(line: str) -> dict[str, Column]:
     }
 
 
-def parse_tagged_exprs(text: str, default_level: str) -> dict[str, Column]:
-    """Free console text in column ``text`` with an optional leading ``[LEVEL]`` tag.
+def parse_line_columns(df: DataFrame, line: str, names=None) -> DataFrame:
+    """``df`` with the parsed columns (all, or ``names``) of the formatted line in ``line``."""
+    exprs = parse_line_exprs(line)
+    wanted = exprs if names is None else {k: exprs[k] for k in names}
+    return with_line_parts(df, line).withColumns(wanted).drop(*LINE_PARTS)
+
+
+def parse_tagged_columns(df: DataFrame, text: str, default_level: str) -> DataFrame:
+    """Add ``level``, ``message`` and ``tagged`` for free console text in column ``text``.
 
     Leading spaces and tabs are stripped. When the rest starts with ``[`` and
     the text up to the first ``]`` is a level name, that is the level and the
     message is what follows, left-stripped again; otherwise the level is
     ``default_level`` (a canonical name) and the message is the whole stripped
     text. Trailing white space is kept. ``tagged`` tells whether a tag was found.
+    The stripped text and the tag position are computed once each, in their
+    own projections.
     """
-    q = f"`{text}`"
-    stripped = f"TRIM(LEADING ' \\t' FROM {q})"
-    close = f"instr({stripped}, ']')"
-    tag_text = F.expr(f"CASE WHEN startswith({stripped}, '[') AND {close} > 0 THEN substring({stripped}, 2, {close} - 2) END")
-    tag_level = level_name(tag_text)
+    stripped, close, tag = "_pt_stripped", "_pt_close", "_pt_tag"
+    staged = (
+        df.withColumn(stripped, strip_leading_blanks(text))
+        .withColumn(close, F.expr(f"instr({stripped}, ']')"))
+        .withColumn(
+            tag,
+            level_name(F.expr(f"CASE WHEN startswith({stripped}, '[') AND {close} > 0 THEN substring({stripped}, 2, {close} - 2) END")),
+        )
+    )
     after_tag = strip_leading_blanks(F.expr(f"substring({stripped}, {close} + 1)"))
-    return {
-        "tagged": tag_level.isNotNull(),
-        "level": F.coalesce(tag_level, F.lit(default_level)),
-        "message": F.when(tag_level.isNotNull(), after_tag).otherwise(F.expr(stripped)),
-    }
+    tagged = F.col(tag).isNotNull()
+    return staged.withColumns(
+        {
+            "tagged": tagged,
+            "level": F.coalesce(F.col(tag), F.lit(default_level)),
+            "message": F.when(tagged, after_tag).otherwise(F.col(stripped)),
+        }
+    ).drop(stripped, close, tag)

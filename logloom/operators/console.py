@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions.levels import canonical_level
-from logloom.functions.lines import parse_tagged_exprs
+from logloom.functions.lines import parse_tagged_columns
 
 EXIT_MARKER = "exit"
 _NOT_BLANK = "[^ \t]"
@@ -45,8 +45,7 @@ def take_until(lines: DataFrame, marker: str = EXIT_MARKER, col: str = "line") -
 
 def parse_tagged(lines: DataFrame, default_level: str = "DEBUG", col: str = "line") -> DataFrame:
     """Add ``level``, ``message`` and ``tagged`` from text with an optional leading tag."""
-    exprs = parse_tagged_exprs(col, canonical_level(default_level))
-    return lines.withColumns(exprs)
+    return parse_tagged_columns(lines, col, canonical_level(default_level))
 
 
 def console_session_summary(lines: DataFrame, marker: str = EXIT_MARKER, col: str = "line") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.lines import MAX_LINE_BYTES, TOO_LONG, byte_length, parse_line_exprs
+from logloom.functions.lines import MAX_LINE_BYTES, TOO_LONG, byte_length, parse_line_columns
 
 PARSED_COLUMNS = ("ts", "level", "rank", "message", "message_length")
 
@@ -43,11 +43,11 @@ def classify_lines(lines: DataFrame, max_bytes: int | None = MAX_LINE_BYTES, lin
 
     With ``max_bytes`` set, lines over the cap get ``too_long`` before any parse check.
     """
-    exprs = parse_line_exprs(line)
-    reason = exprs["reject_reason"]
-    if max_bytes is not None:
-        reason = F.when(byte_length(line) > _check_max_bytes(max_bytes), F.lit(TOO_LONG)).otherwise(reason)
-    return lines.withColumns({**{k: exprs[k] for k in PARSED_COLUMNS}, "reject_reason": reason})
+    parsed = parse_line_columns(lines, line, (*PARSED_COLUMNS, "reject_reason"))
+    if max_bytes is None:
+        return parsed
+    too_long = byte_length(line) > _check_max_bytes(max_bytes)
+    return parsed.withColumn("reject_reason", F.when(too_long, F.lit(TOO_LONG)).otherwise(F.col("reject_reason")))
 
 
 def parse_log_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -61,8 +61,7 @@ def parse_log_lines(lines: DataFrame, line: str = "line") -> DataFrame:
 
 def split_rejects(lines: DataFrame, line: str = "line") -> DataFrame:
     """Invalid lines with the first failing check as ``reject_reason``; other columns unchanged."""
-    reason = parse_line_exprs(line)["reject_reason"]
-    return lines.withColumn("reject_reason", reason).filter(F.col("reject_reason").isNotNull())
+    return parse_line_columns(lines, line, ("reject_reason",)).filter(F.col("reject_reason").isNotNull())
 
 
 def counted_lines(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES, line: str = "line") -> DataFrame:
