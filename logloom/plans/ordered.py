@@ -28,6 +28,8 @@ from logloom.session import checkpoint_root
 
 DEFAULT_ROWS_PER_BLOCK = 200_000
 MAX_BLOCKS = 100_000
+# Smallest block worth its own task when blocks are added to occupy every core.
+MIN_ROWS_PER_BLOCK = 10_000
 
 _COMBINE = {
     "sum": lambda prev, run: F.coalesce(prev, F.lit(0)) + F.coalesce(run, F.lit(0)),
@@ -46,11 +48,17 @@ def time_splits(
     """Balanced block boundaries (epoch microseconds) for ``frame``'s time column.
 
     Two cheap actions that read the time column only: a row count and an
-    approximate quantile sketch. At most ``max_blocks`` boundaries reach the
-    driver, which bounds the block tables built from them.
+    approximate quantile sketch. There are enough blocks for ``rows_per_block``
+    rows each and, when the data allows blocks of at least
+    ``MIN_ROWS_PER_BLOCK`` rows, at least one per core of the session, so the
+    in-block windows use the whole cluster. At most ``max_blocks`` boundaries
+    reach the driver, which bounds the block tables built from them.
     """
     n = frame.count()
-    blocks = max(1, min(int(max_blocks), -(-n // max(1, int(rows_per_block)))))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    by_size = -(-n // max(1, int(rows_per_block)))
+    by_cores = min(int(cores), n // MIN_ROWS_PER_BLOCK)
+    blocks = max(1, min(int(max_blocks), max(by_size, by_cores)))
     if blocks == 1:
         return []
     probs = [i / blocks for i in range(1, blocks)]
