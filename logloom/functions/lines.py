@@ -110,6 +110,21 @@ def parse_line_exprs(line: str) -> dict[str, Column]:
     }
 
 
+# The first "]", the next "[" and the next "]"; group 1 is the text between the last two.
+LEVEL_FIELD_PATTERN = r"(?s)\A[^\]]*\][^\[]*\[([^\]]*)\]"
+
+
+def is_valid_line(line: Column | str) -> Column:
+    """True when the line is a valid formatted log line (``reject_reason`` would be NULL).
+
+    One regular-expression pass up to the level's closing bracket; used as a
+    filter before parsing, where it stays a single cheap test instead of the
+    parser's expressions being copied into the filter.
+    """
+    c = _c(line)
+    return c.isNotNull() & level_name(F.regexp_extract(c, LEVEL_FIELD_PATTERN, 1)).isNotNull()
+
+
 def parse_line_columns(df: DataFrame, line: str, names=None) -> DataFrame:
     """``df`` with the parsed columns (all, or ``names``) of the formatted line in ``line``."""
     exprs = parse_line_exprs(line)

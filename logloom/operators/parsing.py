@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.functions.lines import MAX_LINE_BYTES, TOO_LONG, byte_length, parse_line_columns
+from logloom.functions.lines import MAX_LINE_BYTES, TOO_LONG, byte_length, is_valid_line, parse_line_columns
 
 PARSED_COLUMNS = ("ts", "level", "rank", "message", "message_length")
 
@@ -51,12 +51,13 @@ def classify_lines(lines: DataFrame, max_bytes: int | None = MAX_LINE_BYTES, lin
 
 
 def parse_log_lines(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Valid formatted lines as typed records; the raw line column is dropped."""
-    return (
-        classify_lines(lines, None, line)
-        .filter(F.col("reject_reason").isNull())
-        .drop("reject_reason", line)
-    )
+    """Valid formatted lines as typed records; the raw line column is dropped.
+
+    Validity is tested on the raw line first, so only valid lines are parsed
+    and the filter never carries a copy of the parser.
+    """
+    valid = lines.filter(is_valid_line(line))
+    return parse_line_columns(valid, line, PARSED_COLUMNS).drop(line)
 
 
 def split_rejects(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -96,6 +96,27 @@ def _day_of(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(DAY_US)).cast("int"))
 
 
+def _filled(per_bucket: DataFrame, bucket: str, width_us: int, last: Column | None = None) -> DataFrame:
+    """Every bucket from the first one with rows to the last (or to ``last``).
+
+    ``per_bucket`` is a small table of buckets with rows. Each bucket is
+    followed by the empty buckets up to the next one, whose other columns are
+    NULL; the final bucket is followed by those up to ``last``. The bucket
+    table is read once, so its aggregation (and the scan below it) runs once.
+    """
+    start = F.unix_micros(F.col(bucket))
+    nxt = F.unix_micros(F.lead(bucket).over(Window.orderBy(bucket))) - F.lit(width_us)
+    end = nxt if last is None else F.coalesce(nxt, F.unix_micros(last))
+    # window values first: a generator may not hold window expressions
+    ends = per_bucket.withColumn("_end", F.greatest(start, F.coalesce(end, start)))
+    spread = ends.withColumn("_g", F.explode(F.sequence(start, F.col("_end"), F.lit(width_us))))
+    own = F.col("_g") == start
+    others = [c for c in per_bucket.columns if c != bucket]
+    return spread.select(
+        F.timestamp_micros("_g").alias(bucket), *[F.when(own, F.col(c)).alias(c) for c in others]
+    )
+
+
 def _cumulate(grid: DataFrame, order: str) -> DataFrame:
     """Running totals of partial counters over a small, time-ordered bucket table."""
     w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -109,8 +130,8 @@ def daily_snapshots(counted: DataFrame, time: str = "arrival_ts") -> DataFrame:
     """Cumulative snapshot at the last microsecond of each UTC day.
 
     Days run from the earliest to the latest day with rows; days without rows
-    still appear. Raw rows are aggregated once per day; the running totals are
-    then taken over the small day table.
+    still appear. Raw rows are aggregated once per day; the missing days and
+    the running totals are then taken over the small day table.
     """
     day_start = _bucket(time, DAY_US)
     # last hour of the day: [day end - 1 hour, day end], day end = next day - 1 microsecond
@@ -120,11 +141,7 @@ def daily_snapshots(counted: DataFrame, time: str = "arrival_ts") -> DataFrame:
         .groupBy("day_start")
         .agg(*partial_aggs(), F.count_if(F.col(time) >= last_hour_from).alias("last_hour_raw"))
     )
-    days = per_day.agg(F.min("day_start").alias("lo"), F.max("day_start").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("day_start")
-    )
-    grid = days.join(per_day, "day_start", "left")
-    return _cumulate(grid, "day_start").select(
+    return _cumulate(_filled(per_day, "day_start", DAY_US), "day_start").select(
         _day_of(F.col("day_start")).alias("day"), *finish_columns(F.col("last_hour_raw"))
     )
 
@@ -156,11 +173,9 @@ def hourly_snapshots(counted: DataFrame, time: str = "arrival_ts") -> DataFrame:
         .withColumn("bucket_total", F.col("total_count"))
     )
     # first whole hour at least one hour after the latest time
-    hi = F.timestamp_micros(F.ceil((F.unix_micros(F.max("max_time")) + F.lit(HOUR_US)) / F.lit(HOUR_US)) * F.lit(HOUR_US))
-    hours = per_hour.agg(F.min("hour").alias("lo"), hi.alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", one_hour())).alias("hour")
-    )
-    cum = _cumulate(hours.join(per_hour, "hour", "left"), "hour")
+    latest_us = F.unix_micros(F.max("max_time").over(Window.partitionBy()))
+    hi = F.timestamp_micros(F.ceil((latest_us + F.lit(HOUR_US)) / F.lit(HOUR_US)) * F.lit(HOUR_US))
+    cum = _cumulate(_filled(per_hour, "hour", HOUR_US, hi), "hour")
     w = Window.orderBy("hour")
 
     def before(c):

@@ -227,3 +227,16 @@ def test_no_loss_across_partitions(spark, tmp_path):
     delivery.forward_lines(df, lambda: FlakyConnection(folder, 0))
     values = [int(v) for f in os.listdir(folder) for v in open(os.path.join(folder, f)).read().split()]
     assert (len(values), sum(values)) == (40000, 799980000)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_validity_filter_agrees_with_the_parser(spark, data_root, folder):
+    from logloom.functions.lines import is_valid_line
+    from logloom.sources.tables import read_table
+
+    lines = read_table(spark, f"{data_root}/{folder}", "received_lines")
+    odd_lines = lines_df(spark, ["", "]", "[", "][", "x]y[INFO]", "a]\n[INFO]b", "[t] [INFO", "[t]] [INFO] x", None])
+    for frame in (lines, odd_lines):
+        classified = parsing.classify_lines(frame, None).withColumn("_fast", is_valid_line("line"))
+        disagree = classified.filter(F.col("_fast") != F.col("reject_reason").isNull())
+        assert disagree.count() == 0
