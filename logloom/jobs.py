@@ -144,6 +144,10 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsing.reject_reason_counts(_lines(spark, tables_dir))
 
 
+def reject_rate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parsing.reject_rate_alerts(_lines(spark, tables_dir))
+
+
 # --- delivery quality ------------------------------------------------------
 
 

@@ -107,3 +107,31 @@ def roundtrip_failures(formatted: DataFrame, line: str = "line") -> DataFrame:
     )
     failed = verdict.filter(~((F.col("_valid") == 1) & (F.col("_match") == 1)))
     return rows.join(failed, "_row", "left_semi").select("source", "seq", line)
+
+
+def reject_rate_alerts(
+    lines: DataFrame,
+    max_share: float = 0.05,
+    min_lines: int = 20,
+    max_bytes: int = MAX_LINE_BYTES,
+    time: str = "arrival_ts",
+) -> DataFrame:
+    """Producer-hours whose share of quarantined lines exceeds ``max_share``.
+
+    Every received row counts in ``received`` (NULL and empty lines included);
+    oversized and malformed ones also count in ``quarantined``. Hours with
+    fewer than ``min_lines`` rows are too small to judge and are left out.
+    Hours are fixed UTC hours of ``time``. One partial aggregate per
+    (source, hour), so a hot producer is combined map-side.
+    """
+    hour_us = 3_600_000_000
+    hour = F.timestamp_micros(F.floor(F.unix_micros(F.col(time)) / F.lit(hour_us)) * F.lit(hour_us))
+    flagged = classify_lines(lines, max_bytes).select("source", hour.alias("hour"), F.col("reject_reason").isNotNull().alias("_bad"))
+    per_hour = flagged.groupBy("source", "hour").agg(
+        F.count(F.lit(1)).alias("received"), F.count_if(F.col("_bad")).alias("quarantined")
+    )
+    share = F.col("quarantined") / F.col("received")
+    return per_hour.withColumn("reject_share", share.cast("double")).filter(
+        (F.col("received") >= int(min_lines)) & (F.col("reject_share") > float(max_share))
+    )
+

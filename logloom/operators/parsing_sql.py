@@ -69,6 +69,15 @@ FROM parsed WHERE line_bytes > 65536 OR reject_reason IS NOT NULL
 GROUP BY ALL
 """
 
+REJECT_RATE_ALERTS_SQL = WITH_COUNTED + """
+SELECT source, to_timestamp(epoch_us(arrival_ts) // 3600000000 * 3600) AS hour,
+       CAST(count(*) AS BIGINT) AS received,
+       CAST(count(*) FILTER (WHERE line_bytes > 65536 OR reject_reason IS NOT NULL) AS BIGINT) AS quarantined,
+       CAST(count(*) FILTER (WHERE line_bytes > 65536 OR reject_reason IS NOT NULL) AS DOUBLE) / count(*) AS reject_share
+FROM parsed GROUP BY ALL
+HAVING count(*) >= 20 AND reject_share > 0.05
+"""
+
 INGEST_RECEIVED_LINES_SQL = WITH_COUNTED + """
 SELECT source, seq, arrival_ts, ts, level, rank, message, message_length FROM counted
 """
