@@ -100,6 +100,10 @@ def error_burst_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.error_burst_windows(_counted(spark, tables_dir))
 
 
+def level_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.level_mix_shift(_counted(spark, tables_dir))
+
+
 def top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_messages(_counted(spark, tables_dir))
 

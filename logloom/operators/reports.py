@@ -104,6 +104,49 @@ def error_burst_windows(counted: DataFrame, width_minutes: int = 5, min_errors:
     )
 
 
+def level_mix_shift(
+    counted: DataFrame,
+    baseline_hours: int = 24,
+    min_rows: int = 20,
+    factor: float = 2.0,
+    min_rise: float = 0.05,
+    time: str = "arrival_ts",
+) -> DataFrame:
+    """Producer-hours whose share of ERROR and UNKNOWN rows rose well above the producer's own recent share.
+
+    The baseline of an hour is the same producer's rows in the ``baseline_hours``
+    UTC hours before it. An hour is reported when both it and its baseline hold
+    at least ``min_rows`` rows, its severe share is at least ``factor`` times
+    the baseline share and higher by at least ``min_rise``. Raw rows are
+    aggregated once per (source, hour) with map-side partial aggregation; the
+    trailing baseline is a range window over that table, whose size per source
+    is fixed by the time span and not by the data volume.
+    """
+    hour_idx = F.floor(F.unix_micros(F.col(time)) / F.lit(HOUR_US))
+    per_hour = counted.groupBy("source", hour_idx.alias("_h")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("rank") >= 3).alias("severe")
+    )
+    before = Window.partitionBy("source").orderBy("_h").rangeBetween(-int(baseline_hours), -1)
+    with_base = per_hour.select(
+        "source", "_h", "rows", "severe",
+        F.coalesce(F.sum("rows").over(before), F.lit(0)).cast("bigint").alias("base_rows"),
+        F.coalesce(F.sum("severe").over(before), F.lit(0)).cast("bigint").alias("base_severe"),
+    )
+    share = (F.col("severe") / F.col("rows")).cast("double")
+    base_share = (F.col("base_severe") / F.col("base_rows")).cast("double")
+    shifted = with_base.withColumns({"share": share, "base_share": base_share}).filter(
+        (F.col("rows") >= int(min_rows))
+        & (F.col("base_rows") >= int(min_rows))
+        & (F.col("share") >= F.col("base_share") * float(factor))
+        & (F.col("share") - F.col("base_share") >= float(min_rise))
+    )
+    return shifted.select(
+        "source", F.timestamp_micros(F.col("_h") * F.lit(HOUR_US)).alias("hour"),
+        F.col("rows").cast("bigint").alias("rows"), F.col("severe").cast("bigint").alias("severe"), "share",
+        "base_rows", "base_severe", "base_share",
+    )
+
+
 def top_messages(counted: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most frequent exact message bodies per level, ties by message bytes."""
     per_message = counted.groupBy("level", "message").agg(F.count(F.lit(1)).alias("rows"))

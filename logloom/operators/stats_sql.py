@@ -107,6 +107,25 @@ SELECT source, to_timestamp(epoch_us(arrival_ts) // 300000000 * 300) AS window_s
 FROM counted GROUP BY ALL HAVING count_if(rank >= 3) >= 20
 """
 
+LEVEL_MIX_SHIFT_SQL = WITH_COUNTED + """,
+_hours AS (
+  SELECT source, epoch_us(arrival_ts) // 3600000000 AS h,
+         count(*) AS rows, count_if(rank >= 3) AS severe
+  FROM counted GROUP BY ALL),
+_based AS (
+  SELECT a.source, a.h, a.rows, a.severe,
+         (SELECT coalesce(sum(b.rows), 0) FROM _hours b WHERE b.source = a.source AND b.h BETWEEN a.h - 24 AND a.h - 1) AS base_rows,
+         (SELECT coalesce(sum(b.severe), 0) FROM _hours b WHERE b.source = a.source AND b.h BETWEEN a.h - 24 AND a.h - 1) AS base_severe
+  FROM _hours a)
+SELECT source, to_timestamp(h * 3600) AS hour, CAST(rows AS BIGINT) AS rows, CAST(severe AS BIGINT) AS severe,
+       CAST(severe AS DOUBLE) / rows AS share, CAST(base_rows AS BIGINT) AS base_rows,
+       CAST(base_severe AS BIGINT) AS base_severe, CAST(base_severe AS DOUBLE) / base_rows AS base_share
+FROM _based
+WHERE rows >= 20 AND base_rows >= 20
+  AND CAST(severe AS DOUBLE) / rows >= 2.0 * (CAST(base_severe AS DOUBLE) / base_rows)
+  AND CAST(severe AS DOUBLE) / rows - CAST(base_severe AS DOUBLE) / base_rows >= 0.05
+"""
+
 TOP_MESSAGES_SQL = WITH_COUNTED + """
 SELECT level, CAST(row_number() OVER (PARTITION BY level ORDER BY rows DESC, encode(message)) AS INTEGER) AS position,
        message, rows
