@@ -92,3 +92,16 @@ def test_timeout_reports_match_brute_force(spark, odd, small_splits, by):
     got = timeline.timeout_reports(counted, n=7, timeout_s=300, by=by, splits=small_splits)
     got = got.select(*by, F.unix_micros("report_ts").alias("report_us"), *got.columns[len(by) + 1:])
     assert_same(got, expected)
+
+
+@pytest.mark.parametrize("n,timeout_s", [(50, 120), (3, 3600), (1000, 30)])
+def test_timeout_reports_match_brute_force_on_larger_tables(spark, data_root, n, timeout_s):
+    """Dense and sparse report cadences over thousands of rows: long runs, long gaps, long segments."""
+    tables = f"{data_root}/sf0.01"
+    counted = _counted(spark, tables)
+    rows = [(_us(r[0]), r[1], r[2], r[3], r[4]) for r in
+            counted.select("arrival_ts", "source", "seq", "rank", "message_length").collect()]
+    expected = report_timeline(rows, n, timeout_s * 1_000_000, min(r[0] for r in rows))
+    got = timeline.timeout_reports(counted, n=n, timeout_s=timeout_s)
+    got = got.select(F.unix_micros("report_ts").alias("report_us"), *got.columns[1:])
+    assert_same(got, expected)
