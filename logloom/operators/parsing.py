@@ -102,10 +102,10 @@ def roundtrip_failures(formatted: DataFrame, line: str = "line") -> DataFrame:
     parsed = classify_lines(pieces, None, "_piece")
     valid = F.col("reject_reason").isNull()
     match = valid & (F.col("level") == F.col("_want_level")) & (F.col("message_length") == F.col("_want_bytes"))
-    verdict = parsed.groupBy("_row").agg(
+    per_row = parsed.groupBy("_row").agg(
         F.count_if(valid).alias("_valid"), F.count_if(match).alias("_match")
     )
-    failed = verdict.filter(~((F.col("_valid") == 1) & (F.col("_match") == 1)))
+    failed = per_row.filter(~((F.col("_valid") == 1) & (F.col("_match") == 1)))
     return rows.join(failed, "_row", "left_semi").select("source", "seq", line)
 
 
@@ -120,7 +120,7 @@ def reject_rate_alerts(
 
     Every received row counts in ``received`` (NULL and empty lines included);
     oversized and malformed ones also count in ``quarantined``. Hours with
-    fewer than ``min_lines`` rows are too small to judge and are left out.
+    fewer than ``min_lines`` rows are too small to assess and are left out.
     Hours are fixed UTC hours of ``time``. One partial aggregate per
     (source, hour), so a hot producer is combined map-side.
     """
