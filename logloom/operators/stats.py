@@ -19,10 +19,12 @@ from logloom.functions.stats import (
     LEVEL_COUNT_COLUMNS,
     as_of_literal,
     finish_columns,
+    merged_aggs,
     partial_aggs,
     snapshot_aggs,
 )
 from logloom.schemas import SNAPSHOT_COLUMNS
+from logloom.session import checkpoint_root
 
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
@@ -62,7 +64,9 @@ def length_stats(counted: DataFrame, by=()) -> DataFrame:
 
 def last_hour_count(counted: DataFrame, as_of=None, time: str = "arrival_ts", by=()) -> DataFrame:
     """Rows whose time lies in the closed range [as_of - 1 hour, as_of]."""
-    at = resolve_as_of(counted, as_of, time)
+    if as_of is None:
+        return snapshot(counted, None, time, by).select(*by, "last_hour_count")
+    at = as_of_literal(as_of)
     t = F.col(time)
     return counted.groupBy(*by).agg(
         F.count_if((t >= at - one_hour()) & (t <= at)).cast("bigint").alias("last_hour_count")
@@ -74,19 +78,56 @@ def snapshot(counted: DataFrame, as_of=None, time: str = "arrival_ts", by=()) ->
 
     Rows with a time after ``as_of`` are left out; rows with a NULL time still
     count in every cumulative field but never in the last hour. ``as_of``
-    defaults to the latest time of the input.
+    defaults to the latest time of the input (see ``_snapshot_at_latest``).
     """
-    t = F.col(time)
     if as_of is None:
-        at, rows = latest(counted, time), counted
-    else:
-        at = as_of_literal(as_of)
-        rows = counted.filter(t.isNull() | (t <= at))
+        return _snapshot_at_latest(counted, time, by)
+    t = F.col(time)
+    at = as_of_literal(as_of)
+    rows = counted.filter(t.isNull() | (t <= at))
     return rows.groupBy(*by).agg(*snapshot_aggs(time=time, as_of=at)).select(
         *by, *finish_columns(F.col("last_hour_raw"))
     )
 
 
+def _snapshot_at_latest(counted: DataFrame, time: str, by) -> DataFrame:
+    """The snapshot as of the latest time, with one full pass over the rows.
+
+    Rows are aggregated once per key and UTC hour of ``time`` (partial
+    aggregation), and that small table is checkpointed. The latest time ``M``
+    is read from it: every row of ``M``'s hour lies in the last hour, hours
+    before the previous one lie outside it, and only rows of the previous
+    hour from ``M - 1 hour`` on are read again, through a range filter on
+    ``time`` that the scan can use to skip data. The two parts are combined
+    by a union and one more aggregate, never a join.
+    """
+    spark = counted.sparkSession
+    checkpoint_root(spark)
+    hour = _bucket(time, HOUR_US)
+    per_hour = (
+        counted.withColumn("_hour", hour)
+        .groupBy(*by, "_hour")
+        .agg(*partial_aggs(), F.max(F.unix_micros(F.col(time))).alias("_max_us"))
+        .checkpoint()
+    )
+    latest_us = per_hour.agg(F.max("_max_us")).first()[0]
+    if latest_us is None:
+        parts = per_hour.withColumn("_lh", F.lit(0).cast("bigint"))
+    else:
+        latest_hour_us = latest_us // HOUR_US * HOUR_US
+        in_latest_hour = F.unix_micros(F.col("_hour")) == F.lit(latest_hour_us)
+        full = per_hour.withColumn("_lh", F.when(in_latest_hour, F.col("total_count")).otherwise(F.lit(0)))
+        t = F.col(time)
+        edge = (
+            counted.filter((t >= F.timestamp_micros(F.lit(latest_us - HOUR_US))) & (t < F.timestamp_micros(F.lit(latest_hour_us))))
+            .groupBy(*by)
+            .agg(F.count(F.lit(1)).alias("_lh"))
+        )
+        parts = full.unionByName(edge, allowMissingColumns=True)
+    merged = parts.groupBy(*by).agg(*merged_aggs(), F.sum("_lh").alias("last_hour_raw"))
+    return merged.select(*by, *finish_columns(F.col("last_hour_raw")))
+
+
 def _bucket(time: str, width_us: int) -> Column:
     """Start of the fixed UTC bucket holding ``time`` (independent of the session zone)."""
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(time)) / F.lit(width_us)) * F.lit(width_us))

@@ -67,7 +67,9 @@ def collect_stats(lines: DataFrame, out_dir: str, as_of=None, by=(), max_bytes:
     if archive:
         archive_raw(lines, os.path.join(out_dir, "raw_archive"))
     typed, _ = ingest(lines, os.path.join(out_dir, "ingest"), max_bytes)
-    snap = stats.snapshot(typed, as_of=as_of, by=by)
+    # the written table is narrow: its latest arrival is a cheap one-column subquery
+    at = stats.latest(typed, "arrival_ts") if as_of is None else as_of
+    snap = stats.snapshot(typed, as_of=at, by=by)
     snap_path = os.path.join(out_dir, "snapshot")
     replace_table(snap, snap_path)
     return _spark(lines).read.parquet(snap_path)

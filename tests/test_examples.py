@@ -240,3 +240,24 @@ def test_validity_filter_agrees_with_the_parser(spark, data_root, folder):
         classified = parsing.classify_lines(frame, None).withColumn("_fast", is_valid_line("line"))
         disagree = classified.filter(F.col("_fast") != F.col("reject_reason").isNull())
         assert disagree.count() == 0
+
+
+def test_latest_snapshot_edges(spark):
+    """The default as-of path (one pass plus the boundary hour) against an explicit instant."""
+    latest = dt.datetime(2026, 3, 5, 10, 20, 0, 5)
+    hour = dt.timedelta(hours=1)
+    us = dt.timedelta(microseconds=1)
+    times = [latest, latest - hour, latest - hour - us, dt.datetime(2026, 3, 5, 10, 0), dt.datetime(2026, 3, 5, 9, 59, 59),
+             latest - 3 * hour, None, latest]
+    rows = [(src, t, i % 5, i * 3) for i, t in enumerate(times) for src in ("a", "b")] + [("c", None, 1, 7)]
+    counted = spark.createDataFrame(rows, "source string, arrival_ts timestamp, rank tinyint, message_length bigint")
+    for by in ((), ("source",)):
+        got = stats.snapshot(counted, by=by)
+        want = stats.snapshot(counted, as_of=latest, by=by)
+        assert sorted(got.collect()) == sorted(want.collect())
+    first = stats.snapshot(counted).first()
+    assert first.last_hour_count == 2 * 5 and first.total_count == len(rows)
+    empty = stats.snapshot(counted.limit(0)).first()
+    assert empty.total_count == 0 and empty.last_hour_count == 0 and empty.avg_length == 0.0
+    no_times = stats.snapshot(counted.filter(F.col("arrival_ts").isNull())).first()
+    assert no_times.total_count == 3 and no_times.last_hour_count == 0
