@@ -35,10 +35,6 @@ def latest(df: DataFrame, time: str = "arrival_ts") -> Column:
     return df.agg(F.max(time)).scalar()
 
 
-def resolve_as_of(df: DataFrame, as_of, time: str) -> Column:
-    return latest(df, time) if as_of is None else as_of_literal(as_of)
-
-
 def total_count(counted: DataFrame, by=()) -> DataFrame:
     """Number of counted rows (one row when unkeyed, 0 when empty)."""
     return counted.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("total_count"))
