@@ -17,8 +17,10 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 # Settings every job relies on: UTC times, adaptive execution with skew-join
-# splitting, and Arrow for the few pandas steps.
+# splitting, Arrow for the few pandas steps, and removal of checkpoint files
+# once nothing refers to them any more.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
