@@ -14,6 +14,15 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+#: Rows of a few numbers each that every task may hold at once (some tens of MB).
+SMALL_ROWS = 2_000_000
+
+
+def small_or_shuffled(frame: DataFrame) -> DataFrame:
+    """Mark a saved table of a few numbers a row for broadcast if it is small; a larger one is joined by shuffling."""
+    return F.broadcast(frame) if frame.count() <= SMALL_ROWS else frame
+
+
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Label every linked node with the smallest node reachable from it.
 
