@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.session import checkpoint_root
@@ -14,8 +14,17 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once a row, however often later expressions use them.
+
+    Spark would otherwise copy the expressions into each place of use.
+    """
+    one = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
+    return frame.select("*", F.inline(one))
+
+
 #: Rows of a few numbers each that every task may hold at once (some tens of MB).
-SMALL_ROWS = 2_000_000
+SMALL_ROWS = 1_000_000
 
 
 def small_or_shuffled(frame: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logloom.llm.components import saved
+from logloom.llm.components import saved, small_or_shuffled, with_computed
 
 #: Lines with fewer words are left alone; they say too little to be copies.
 MIN_WORDS = 6
@@ -24,12 +24,12 @@ MIN_WORDS = 6
 
 def _words(line: Column) -> Column:
     """The words of a line, without the white space around them."""
-    return F.split(F.trim(F.regexp_replace(line, r"[ \t\r\x0B\f]+", " ")), " ")
+    return F.array_remove(F.split(F.translate(line, "\t\r\x0b\x0c", " " * 4), " "), "")
 
 
-def _exploded(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
-    return lines.select("doc", "line", _words(F.col("text")).alias("words")).where(F.size("words") >= MIN_WORDS)
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    known = docs.where(F.col(id_col).isNotNull())
+    return known.select(F.col(id_col).cast("long").alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("line", "text"))
 
 
 def _half_keys(words: Column, size: Column) -> Column:
@@ -83,7 +83,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``first_doc_id`` and ``first_line``. Lines with fewer than ``MIN_WORDS``
     words never count, nor do texts that are NULL or have no id.
     """
-    every = _exploded(docs, id_col, text_col)
+    lines = _lines(docs, id_col, text_col)
+    every = with_computed(lines, words=_words(F.col("text"))).where(F.size("words") >= MIN_WORDS)
     at = F.struct("doc", "line").alias("at")
     size = F.size("words")
     hashed = saved(every.select(at, F.xxhash64("words", F.lit(0)).alias("hash"), _half_keys(F.col("words"), size).alias("halves")))
@@ -93,8 +94,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     halves = distinct.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("half")
     close = halves.join(shared, "half", "left_semi").select("hash").distinct()
-    close = distinct.join(close, "hash", "left_semi").select("hash", "at", "at.doc", "at.line")
-    texts = saved(every.join(close, ["doc", "line"]).select("hash", "at", "words"))
+    close = saved(distinct.join(close, "hash", "left_semi").select("hash", "at.doc", "at.line"))
+    # only lines with a possible partner are read again
+    texts = saved(lines.join(small_or_shuffled(close), ["doc", "line"]).select("hash", at, _words(F.col("text")).alias("words")))
 
     variants = saved(_neighbourhood(texts))
     groups = variants.groupBy("place", "key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")

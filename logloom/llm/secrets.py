@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.llm.components import with_computed
+
 #: Fixed syntax, in the order of spans that begin together. Access keys have 16 characters or
 #: more, hexadecimal strings 32; an assigned value must have LEAST_VALUE.
 SYNTAX = {
@@ -106,15 +108,6 @@ def _is_random(text: Column, allowed: list[str]) -> Column:
     return F.when((limit == float("inf")) | known, False).otherwise(highest_entropy(text) >= limit)
 
 
-def _with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed once a row, however often later expressions use them.
-
-    Spark would otherwise copy the expressions into each place of use.
-    """
-    one = F.array(F.struct(*(column.alias(name) for name, column in columns.items())))
-    return frame.select("*", F.inline(one))
-
-
 def find(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED) -> DataFrame:
     """Add the secrets found in every text.
 
@@ -130,9 +123,9 @@ def find(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED)
     docs = docs.drop(*names, "base_sha256", "spans")
     text = F.translate(F.coalesce(F.col(text_col), F.lit("")), _OPEN + _CLOSE, _OTHER * 2)
     kept = docs.columns
-    out = _with_computed(docs, _text=text)
+    out = with_computed(docs, _text=text)
     found = {f"_{kind}": _matches(F.col("_text"), pattern) for kind, pattern in SYNTAX.items()}
-    out = _with_computed(out, **found, _random=_matches(F.col("_text"), _CANDIDATE))
+    out = with_computed(out, **found, _random=_matches(F.col("_text"), _CANDIDATE))
 
     def spans(kind: str, order: int, holds) -> Column:
         valid = F.filter(f"_{kind}", holds)
@@ -143,9 +136,9 @@ def find(docs: DataFrame, text_col: str = "text", allowed: list[str] = ALLOWED)
 
     holds = {"assign": long_enough}
     base = [spans(kind, order, holds.get(kind, lambda m: F.lit(True))) for order, kind in enumerate(SYNTAX)]
-    out = _with_computed(out, _base=F.array_sort(F.concat(*base)))
+    out = with_computed(out, _base=F.array_sort(F.concat(*base)))
     apart = lambda m: ~F.exists("_base", lambda b: (b.start < m.end) & (m.start < b.end)) & _is_random(m.text, allowed)
-    out = _with_computed(out, _all=F.array_sort(F.concat("_base", spans("random", len(SYNTAX), apart))))
+    out = with_computed(out, _all=F.array_sort(F.concat("_base", spans("random", len(SYNTAX), apart))))
 
     def written(column: str) -> Column:
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")

@@ -11,11 +11,12 @@ where that differs, such pieces are never parted, so the tokens agree.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 #: A space ends a chunk when the hash of the bytes before it is a multiple of this.
@@ -58,6 +59,9 @@ class ChunkEncoder:
         self.chunks: dict[bytes, Tokens] = {}
         self.chunk_bytes = 0
         self.joins: dict[int, bool] = {}
+        # where the vocabulary ignores case, so may the memory; added tokens keep theirs
+        ignores_case = self.ids(b"Word WORD") == self.ids(b"word word")
+        self.special = [token.content[:1].encode() for token in tokenizer.get_added_tokens_decoder().values()] if ignores_case else [b""]
 
     def ids(self, text: bytes) -> list[int]:
         return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
@@ -85,6 +89,8 @@ class ChunkEncoder:
             self.chunks, self.chunk_bytes = {}, 0
         cut, new = [], {}
         for text in texts:
+            if not any(mark in text for mark in self.special):
+                text = text.lower()  # of bytes: A to Z only
             data = np.frombuffer(text, dtype=np.uint8)
             at = self.clean_joins(text, data)
             ends = ends_chunk(data, at)
@@ -107,11 +113,19 @@ class ChunkEncoder:
     def learn(self, words: set[bytes]) -> None:
         """Encode words that are not known yet."""
         words = list(words)
-        encoded = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-        for word, own, plain in zip(words, ids, decoded):
-            self.words[word] = (len(own), " ".join(map(str, own)), plain)
+        for begin in range(0, len(words), 4096):
+            part = words[begin : begin + 4096]
+            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
+            ids = [e.ids for e in encoded]
+            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+            for word, own, plain in zip(part, ids, decoded):
+                self.words[word] = (len(own), " ".join(map(str, own)), plain)
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> ChunkEncoder:
+    """One encoder for all tasks that a Python worker runs, so that it keeps what it has learned."""
+    return ChunkEncoder(Tokenizer.from_str(definition))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_ids: bool = True) -> DataFrame:
@@ -123,7 +137,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_id
     of the added ones are replaced. The tokenizer's decoder must join tokens
     with single spaces, as word-level vocabularies without a decoder do.
     """
-    added = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} | ({"token_ids": "array<int>"} if keep_ids else {})
+    added = {"n_tokens": "long", "ids_sha256": "string", "decoded_sha256": "string"} | ({"token_ids": ArrayType(IntegerType())} if keep_ids else {})
     docs = docs.drop(*added)
     place = docs.columns.index(text_col)
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -133,7 +147,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_id
         return hashlib.sha256(" ".join(parts).encode()).hexdigest()
 
     def run(batches):
-        encoder = ChunkEncoder(Tokenizer.from_str(definition.value))
+        encoder = _encoder(definition.value)
         for batch in batches:
             for begin, end in _slices(batch.column(place)):
                 rows = batch.slice(begin, end - begin)
