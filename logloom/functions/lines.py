@@ -55,8 +55,14 @@ def parse_utc(text: Column) -> Column:
 
 
 def format_utc(ts: Column | str) -> Column:
-    """Render an instant as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, truncating to milliseconds."""
-    return F.date_format(F.to_utc_timestamp(_c(ts), F.current_timezone()), TS_LAYOUT)
+    """Render an instant as ``yyyy-MM-dd HH:mm:ss.SSS`` in UTC, truncating to milliseconds.
+
+    Counts from the epoch without a zone, so clock changes of the session zone do not matter.
+    """
+    since = F.make_dt_interval(secs=F.unix_seconds(_c(ts)).cast("decimal(18,6)"))
+    seconds = (F.expr("timestamp_ntz'1970-01-01 00:00:00'") + since).cast("string")
+    millis = F.pmod(F.floor(F.unix_micros(_c(ts)) / 1000), F.lit(1000)).cast("string")
+    return F.concat(seconds, F.lit("."), F.lpad(millis, 3, "0"))
 
 
 def formatted_line(ts: Column | str, level: Column | str, message: Column | str) -> Column:

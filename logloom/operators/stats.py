@@ -250,12 +250,12 @@ def changed_snapshots(snapshots: DataFrame, order: str = "as_of", by=(), toleran
 def _six_significant(v: Column) -> Column:
     """A non-negative double with 6 significant digits, trailing zeros and point removed.
 
-    Matches C's ``%g`` with precision 6: plain notation for exponents -4..5,
+    Matches C's ``%g`` with precision 6, which rounds exact ties to even: plain notation for exponents -4..5,
     scientific (``1.5e-05``) otherwise.
     """
     exp0 = F.floor(F.log10(v))
     scale = F.pow(F.lit(10.0), F.lit(5) - exp0)
-    rounded = F.round(v * scale) / scale
+    rounded = F.bround(v * scale) / scale
     exp = F.floor(F.log10(rounded))
 
     def plain(num):

@@ -43,7 +43,7 @@ def ingest(lines: DataFrame, path: str, max_bytes: int = MAX_LINE_BYTES, keys=("
         F.when(valid, F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
     replace_table(out, path, partition_by=("status",))
-    written = _spark(lines).read.parquet(path)
+    written = _spark(lines).read.schema(out.schema).parquet(path)  # without rows there are no files to infer it from
     typed = written.filter(F.col("status") == "valid").select(*keys, *[c for c in TYPED_COLUMNS if c not in keys])
     quarantine = written.filter(F.col("status") == "rejected").select(
         *keys, "line", "reject_reason"

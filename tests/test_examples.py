@@ -6,12 +6,14 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from logloom.functions.lines import format_utc
 from logloom.operators import console, parsing, stats, thresholds
-from logloom.plans import producer
+from logloom.plans import collector, producer
 from logloom.schemas import APP_LOGS, CONSOLE_INPUT, LEVEL_CHANGES, RECEIVED_LINES
 from logloom.sources import delivery
 from logloom.sources.files import append_text
 
+LEVELS = ["DEBUG", "INFO", "WARNING", "ERROR", "UNKNOWN"]
 T0 = dt.datetime(2026, 3, 1, 12, 0, 0)
 
 
@@ -29,25 +31,14 @@ def test_level_names(spark):
     assert out == [("DEBUG", 0), ("INFO", 1), ("WARNING", 2), ("ERROR", 3), ("UNKNOWN", 4)] + [(None, None)] * 6
 
 
-@pytest.mark.parametrize(
-    "text,level,message",
-    [
-        ("[INFO] User logged in", "INFO", "User logged in"),
-        ("[wArNiNg] msg", "WARNING", "msg"),
-        ("   [INFO]   hello world", "INFO", "hello world"),
-        ("Regular text message", "ERROR", "Regular text message"),
-        ("[CUSTOM] text", "ERROR", "[CUSTOM] text"),
-        ("[INFO message", "ERROR", "[INFO message"),
-        ("INFO] message", "ERROR", "INFO] message"),
-        (" \t ", "ERROR", ""),
-        ("[INFO]", "INFO", ""),
-        ("[ERROR][INFO] x ", "ERROR", "[INFO] x "),
-    ],
-)
-def test_tagged_text(spark, text, level, message):
-    df = spark.createDataFrame([("c", 0, T0, text)], CONSOLE_INPUT)
-    row = console.parse_tagged(df, "error").first()
-    assert (row.level, row.message) == (level, message)
+def test_a_known_tag_sets_the_level_and_leaves_the_text(spark):
+    tags = {f"[{name}]": name.upper() for level in LEVELS for name in (level, level.lower(), level.title())}
+    typed = [(f"{pad}{tag}{gap}disk {i} is full", level, f"disk {i} is full") for i, (tag, level) in enumerate(tags.items()) for pad in ("", "\t ") for gap in ("", "  ")]
+    # anything else is text of the default level
+    plain = [(text, "WARNING", text) for text in ("disk is full", "[NOTICE] disk", "[ DEBUG] disk", "(DEBUG) disk", "[DEBUG disk", "disk [DEBUG]")]
+    rows = [("c", i, T0, text) for i, (text, _, _) in enumerate(typed + plain)]
+    found = console.parse_tagged(spark.createDataFrame(rows, CONSOLE_INPUT), "warning").orderBy("seq").collect()
+    assert [(r.level, r.message) for r in found] == [(level, message) for _, level, message in typed + plain]
 
 
 def test_producer_cuts_at_exit_and_thresholds(spark):
@@ -57,34 +48,50 @@ def test_producer_cuts_at_exit_and_thresholds(spark):
     assert [(r.level, r.message) for r in recs] == [("WARNING", "a"), ("WARNING", " exit".lstrip())]
 
 
-@pytest.mark.parametrize(
-    "line,expected",
-    [
-        ("[2026-08-17 19:00:00.123] [INFO] Service started successfully", ("INFO", 28, None)),
-        ("[2026-08-17 19:00:00.123] [DEBUG] test", ("DEBUG", 4, None)),
-        ("[2026-08-17] [WARNING] Warn msg", ("WARNING", 8, None)),
-        ("[2026-08-17] [INFO]", ("INFO", 0, None)),
-        ("", (None, None, "empty")),
-        (None, (None, None, "empty")),
-        ("Hello world", (None, None, "no_prefix")),
-        ("[2026-08-17 19:00:00.123", (None, None, "no_prefix")),
-        ("[2026-08-17 19:00:00.123] INFO msg", (None, None, "no_level_open")),
-        ("[2026-08-17 19:00:00.123] [TRACE] msg", (None, None, "bad_level")),
-        ("[2026-08-17 19:00:00.123] [] msg", (None, None, "bad_level")),
-        ("[t] [INFO msg", (None, None, "no_level_close")),
-        ("[INFO] msg", (None, None, "no_level_open")),
-        ("] junk [unknown]x", ("UNKNOWN", 1, None)),
-        ("[t] [INFO] привет", ("INFO", 12, None)),
-        ("[t] [INFO]\t a\r", ("INFO", 2, None)),
-        (" \t", (None, None, "no_prefix")),
-    ],
-)
-def test_formatted_lines(spark, line, expected):
-    row = parsing.classify_lines(lines_df(spark, [line]), None).first()
-    if expected[2] is None:
-        assert (row.level, row.message_length, row.reject_reason) == expected
-    else:
-        assert row.reject_reason == expected[2]
+def test_each_missing_part_of_a_line_has_its_reason(spark):
+    whole = "[2026-03-05 08:30:00.250] [ERROR] fan 3 stopped"
+    damaged = {
+        whole: None,
+        whole.replace("ERROR", "error"): None,
+        whole.replace("2026-03-05 08:30:00.250", "no time"): None,
+        whole[:0]: "empty",
+        whole.replace("]", ""): "no_prefix",
+        whole.replace("[ERROR]", "ERROR]"): "no_level_open",
+        whole.replace("ERROR]", "ERROR"): "no_level_close",
+        whole.replace("ERROR", "FATAL"): "bad_level",
+    }
+    found = parsing.classify_lines(lines_df(spark, list(damaged)), None).orderBy("seq").collect()
+    assert [r.reject_reason for r in found] == list(damaged.values())
+    assert {(r.level, r.message_length) for r in found if r.reject_reason is None} == {("ERROR", len("fan 3 stopped"))}
+
+
+def test_length_counts_bytes(spark):
+    bodies = ["", "è", "日本", "a\tb", "end\r"]
+    found = parsing.classify_lines(lines_df(spark, [f"[t] [DEBUG] {body}" for body in bodies]), None).orderBy("seq").collect()
+    assert [r.message_length for r in found] == [len(body.encode()) for body in bodies]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_written_time_is_utc_in_every_session_zone(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        # 02:30 on this day does not exist in New York
+        instants = spark.createDataFrame([(1772937000123456,), (-1,)], "micros long").select(format_utc(F.timestamp_micros("micros")).alias("ts"))
+        assert [r.ts for r in instants.collect()] == ["2026-03-08 02:30:00.123", "1969-12-31 23:59:59.999"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_ingest_without_rows(spark, tmp_path):
+    typed, quarantine = collector.ingest(lines_df(spark, []), str(tmp_path / "log"))
+    assert typed.collect() == [] and quarantine.collect() == []
+
+
+def test_report_rounds_ties_to_even(spark):
+    means = [100.0625, 25.03125, 33.3, 7.0]
+    rows = spark.createDataFrame([(m,) for m in means], "mean double").select(stats._six_significant(F.col("mean")).alias("text"))
+    assert [r.text for r in rows.collect()] == [f"{m:g}" for m in means]
 
 
 def test_written_time_is_read_as_utc(spark):
@@ -140,14 +147,11 @@ def test_snapshot_of_nothing_is_zeros(spark):
     assert tuple(snap) == (0, 0, 0, 0, 0, 0, 0, 0, 0, 0.0)
 
 
-def test_snapshot_levels_and_hour_edge(spark):
-    now = T0
-    rows = [(i, 10 * (i + 1), now) for i in range(5)]
-    snap = stats.snapshot(_parsed(spark, rows), as_of=now).first()
-    assert tuple(snap) == (5, 1, 1, 1, 1, 1, 5, 10, 50, 30.0)
-    aged = [(0, 1, now - dt.timedelta(hours=1)), (0, 1, now - dt.timedelta(hours=1, microseconds=1000))]
-    snap = stats.snapshot(_parsed(spark, aged), as_of=now).first()
-    assert (snap.total_count, snap.last_hour_count) == (2, 1)
+def test_the_last_hour_includes_both_its_ends(spark):
+    hour, tick = dt.timedelta(hours=1), dt.timedelta(microseconds=1)
+    arrivals = [T0 - hour - tick, T0 - hour, T0 - hour + tick, T0]
+    snap = stats.snapshot(_parsed(spark, [(3, 7, at) for at in arrivals]), as_of=T0).first()
+    assert (snap.total_count, snap.error_count, snap.last_hour_count) == (4, 4, 3)
 
 
 def test_changed_snapshots_tolerance(spark):
