@@ -21,7 +21,7 @@ from logloom.plans.ordered import time_splits
 from logloom.session import job_dir
 from logloom.sources.files import replace_table
 from logloom.sources.frames import frame_lines as _frame_lines
-from logloom.sources.tables import read_table
+from logloom.sources.tables import read_table, require_schema
 
 
 def _lines(spark, tables_dir):
@@ -104,6 +104,10 @@ def level_mix_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.level_mix_shift(_counted(spark, tables_dir))
 
 
+def new_error_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.new_error_patterns(_counted(spark, tables_dir), read_table(spark, tables_dir, "producers"))
+
+
 def top_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_messages(_counted(spark, tables_dir))
 
@@ -141,7 +145,8 @@ def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def guard_line_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsing.oversized_lines(_lines(spark, tables_dir))
+    path = os.path.join(_out(spark, "guard_line_size", tables_dir), "oversized")
+    return collector.set_oversized_aside(_lines(spark, tables_dir), path)[1]
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +268,8 @@ def console_session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _out(spark, name, tables_dir):
     """A stable output folder per job and input folder, under the shared checkpoint root."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    key = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return job_dir(spark, name, key)
 
 
@@ -298,6 +304,7 @@ def collect_stats_from_chunks(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def ingest_received_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    require_schema(spark, tables_dir, "received_lines")
     typed, _ = collector.ingest(_lines(spark, tables_dir), os.path.join(_out(spark, "ingest_received_lines", tables_dir), "ingest"))
     return typed
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logloom.functions.stats import one_hour
 from logloom.operators.stats import HOUR_US, latest
 from logloom.functions.stats import as_of_literal
+from logloom.session import checkpoint_root
 
 TOP_K_BUCKETS = 64
 
@@ -133,7 +134,7 @@ def level_mix_shift(
         F.coalesce(F.sum("severe").over(before), F.lit(0)).cast("bigint").alias("base_severe"),
     )
     share = (F.col("severe") / F.col("rows")).cast("double")
-    base_share = (F.col("base_severe") / F.col("base_rows")).cast("double")
+    base_share = F.try_divide("base_severe", "base_rows").cast("double")
     shifted = with_base.withColumns({"share": share, "base_share": base_share}).filter(
         (F.col("rows") >= int(min_rows))
         & (F.col("base_rows") >= int(min_rows))
@@ -218,3 +219,27 @@ def unregistered_sources(lines: DataFrame, producers: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.max("arrival_ts").alias("last_arrival_ts")
     )
     return per_source.join(producers.select("source"), "source", "left_anti")
+
+
+def new_error_patterns(counted: DataFrame, producers: DataFrame, window_hours: int = 24, as_of=None) -> DataFrame:
+    """Kinds of ERROR and UNKNOWN message that a service first logged within the last hours.
+
+    A kind is the message with every run of digits replaced by ``#`` and
+    without a trailing CR. ``as_of`` defaults to the latest such message.
+    Rows are aggregated per source before they meet the registry; sources
+    missing there share the service NULL.
+    """
+    severe = counted.where(F.col("rank") >= 3)
+    if as_of is not None:
+        severe = severe.where(F.col("arrival_ts") <= F.lit(as_of).cast("timestamp"))
+    pattern = F.regexp_replace(F.regexp_replace("message", r"\r\z", ""), "[0-9]+", "#")
+    per_source = severe.groupBy("source", pattern.alias("pattern")).agg(
+        F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"), F.count(F.lit(1)).alias("rows")
+    )
+    checkpoint_root(counted.sparkSession)
+    per_source = per_source.checkpoint()
+    until = per_source.agg(F.max("last")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    kinds = per_source.join(producers.select("source", "service"), "source", "left").groupBy("service", "pattern").agg(
+        F.min("first").alias("first_arrival_ts"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("sources")
+    )
+    return kinds.where(F.col("first_arrival_ts") > until - F.make_dt_interval(hours=F.lit(int(window_hours))))

@@ -51,6 +51,13 @@ def ingest(lines: DataFrame, path: str, max_bytes: int = MAX_LINE_BYTES, keys=("
     return typed, quarantine
 
 
+def set_oversized_aside(lines: DataFrame, path: str, max_bytes: int = MAX_LINE_BYTES):
+    """Write lines over the byte cap to ``path``; return ``(lines within the cap, quarantine read back)``."""
+    within, oversized = parsing.guard_line_size(lines, max_bytes)
+    replace_table(oversized, path)
+    return within, _spark(lines).read.schema(oversized.schema).parquet(path)
+
+
 def archive_raw(lines: DataFrame, path: str) -> DataFrame:
     """Append every non-empty line, malformed and oversized ones included, unchanged."""
     kept = lines.filter(F.col("line").isNotNull() & (F.col("line") != ""))
