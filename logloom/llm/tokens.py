@@ -11,31 +11,39 @@ where that differs, such pieces are never parted, so the tokens agree.
 from __future__ import annotations
 
 import hashlib
+import os
+import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
 #: A space ends a chunk when the hash of the bytes before it is a multiple of this.
 CUT_EVERY = 32
-#: Words and bytes of chunks that one task remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words (twice as many at most) and bytes of chunks that one Python worker remembers.
+REMEMBERED_WORDS = 400_000
 REMEMBERED_BYTES = 40_000_000
 
 _SPACE = 32
+_BETWEEN = pa.scalar(" ", pa.large_string())
 _POWERS = np.multiply.accumulate(np.full(8, 1_000_003, dtype=np.uint32))
 
 #: What encoding a piece of text gives: number of tokens, their ids, their decoded text.
 Tokens = tuple[int, str, str]
 
 
-def single_spaces(data: np.ndarray) -> np.ndarray:
-    """Positions of spaces between two visible characters in some UTF-8 bytes."""
+def single_spaces(data: np.ndarray, text_at: np.ndarray) -> np.ndarray:
+    """Positions of spaces between two visible characters of one text, in the UTF-8 bytes of several."""
     at = np.flatnonzero(data[1:-1] == _SPACE) + 1
-    return at[(data[at - 1] > _SPACE) & (data[at + 1] > _SPACE)]
+    at = at[(data[at - 1] > _SPACE) & (data[at + 1] > _SPACE)]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[text_at] = True
+    return at[~edge[at] & ~edge[at + 1]]
 
 
 def ends_chunk(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -44,8 +52,35 @@ def ends_chunk(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     return (rolling >> np.uint32(7)) % CUT_EVERY == 0
 
 
-def _cut(text: bytes, at: list[int]) -> list[bytes]:
-    return [text[a:b] for a, b in zip([0, *at], [*at, len(text)])]
+def _merged(*places: np.ndarray) -> np.ndarray:
+    """Some lists of places in one, in order and each place once."""
+    marked = np.zeros(max(int(at.max(initial=0)) for at in places) + 1, dtype=bool)
+    for at in places:
+        marked[at] = True
+    return np.flatnonzero(marked)
+
+
+def _pieces(data: np.ndarray, at: np.ndarray) -> pa.Array:
+    """The bytes between each two neighbouring cuts."""
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
+
+
+class _Table:
+    """The tokens of some distinct pieces, by number, to be put together in any order."""
+
+    def __init__(self, known: list[Tokens]):
+        counts, ids, plain = zip(*known) if known else ((), (), ())
+        self.counts = np.array(counts, dtype=np.int64)
+        self.texts = [pa.array(column, pa.large_string()) for column in (ids, plain)]
+
+    def joined(self, pieces: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        """The tokens of groups of pieces, the groups starting at the given places."""
+        counts = self.counts[pieces]
+        total, filled = (np.concatenate([[0], np.cumsum(x)]) for x in (counts, counts > 0))
+        pieces = pa.array(pieces[counts > 0])
+        groups = pa.array(filled[at].astype(np.int32))
+        ids, plain = (pc.binary_join(pa.ListArray.from_arrays(groups, column.take(pieces)), _BETWEEN) for column in self.texts)
+        return np.diff(total[at]), ids, plain
 
 
 class ChunkEncoder:
@@ -56,70 +91,83 @@ class ChunkEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.words: dict[bytes, Tokens] = {}
+        self.older_words: dict[bytes, Tokens] = {}
         self.chunks: dict[bytes, Tokens] = {}
         self.chunk_bytes = 0
-        self.joins: dict[int, bool] = {}
+        # by the bytes around a space: 0 not seen yet, 1 can be cut, 2 cannot
+        self.joins = np.zeros(1 << 16, dtype=np.int8)
         # where the vocabulary ignores case, so may the memory; added tokens keep theirs
         ignores_case = self.ids(b"Word WORD") == self.ids(b"word word")
-        self.special = [token.content[:1].encode() for token in tokenizer.get_added_tokens_decoder().values()] if ignores_case else [b""]
+        first = {re.escape(token.content[:1]) for token in tokenizer.get_added_tokens_decoder().values()}
+        self.keeps_case = ("|".join(sorted(first)) or "$.") if ignores_case else ""
 
     def ids(self, text: bytes) -> list[int]:
         return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
 
-    def clean_joins(self, text: bytes, data: np.ndarray) -> np.ndarray:
-        """The single spaces of a text at which it can be cut without changing a token."""
-        at = single_spaces(data)
+    def clean_joins(self, data: np.ndarray, text_at: np.ndarray) -> np.ndarray:
+        """The single spaces at which texts can be cut without changing a token."""
+        at = single_spaces(data, text_at)
         # the bytes around a space tell its kind: what ends before it, and what begins after it
         kinds = data[at - 1].astype(np.int64) * 256 + data[at + 1]
-        for kind, first in zip(*(x.tolist() for x in np.unique(kinds, return_index=True))):
-            if kind not in self.joins:
-                begin, *_ = at[first - 1 : first].tolist() or [0]
-                end, *_ = at[first + 1 : first + 2].tolist() or [len(text)]
-                left, right = text[begin : at[first]], text[at[first] : end]
-                self.joins[kind] = self.ids(left + right) == self.ids(left) + self.ids(right)
-        if all(self.joins.values()):
-            return at
-        return at[np.array([self.joins[kind] for kind in kinds.tolist()], dtype=bool)]
-
-    def encode(self, texts: list[bytes]) -> list[list[Tokens]]:
-        """The tokens of the chunks of each text."""
+        new = np.flatnonzero(self.joins[kinds] == 0)
+        if len(new):
+            cuts = _merged(text_at, at)
+            for kind, first in zip(*np.unique(kinds[new], return_index=True)):
+                middle = at[new[first]]
+                place = np.searchsorted(cuts, middle)
+                left, right = data[cuts[place - 1] : middle].tobytes(), data[middle : cuts[place + 1]].tobytes()
+                self.joins[kind] = 1 if self.ids(left + right) == self.ids(left) + self.ids(right) else 2
+        return at[self.joins[kinds] == 1]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        """For each text the number of its tokens, and their ids and decoded texts joined by spaces."""
+        # taking all rows gives the slice buffers of its own, which ascii_lower needs
+        texts = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
+        marked = pc.match_substring_regex(texts, self.keeps_case)
+        texts = pc.if_else(marked, texts, pc.ascii_lower(texts))
+        _, offsets, data = texts.buffers()
+        text_at = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", dtype=np.uint8)[text_at[0] : text_at[-1]]
+        text_at = text_at - text_at[0]
+        at = self.clean_joins(data, text_at)
+        chunk_at = _merged(text_at, at[ends_chunk(data, at)])
+        chunks = _pieces(data, chunk_at).dictionary_encode()
+        numbers = chunks.indices.to_numpy()
+        distinct = chunks.dictionary.to_pylist()
+        found = [self.chunks.get(chunk) for chunk in distinct]
+        new = np.array([known is None for known in found], dtype=bool)
+        if new.any():
+            first = np.empty(len(distinct), dtype=np.int64)
+            first[numbers[::-1]] = np.arange(len(numbers))[::-1]
+            first = np.sort(first[new])
+            learned = self.from_words(data, _merged(text_at, at), chunk_at[first], chunk_at[first + 1])
+            if self.chunk_bytes > REMEMBERED_BYTES:
+                self.chunks, self.chunk_bytes = {}, 0
+            for number, tokens in zip(numbers[first].tolist(), learned):
+                found[number] = self.chunks[distinct[number]] = tokens
+                self.chunk_bytes += len(distinct[number])
+        return _Table(found).joined(numbers, np.searchsorted(chunk_at, text_at))
+
+    def from_words(self, data: np.ndarray, cuts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[Tokens]:
+        """The tokens of new chunks, put together from those of their words."""
+        low, high = np.searchsorted(cuts, begin), np.searchsorted(cuts, end)
+        at = np.concatenate([[0], np.cumsum(high - low)])
+        inside = np.arange(at[-1]) + np.repeat(low - at[:-1], high - low)
+        words = _pieces(data, cuts).take(pa.array(inside)).dictionary_encode()
+        counts, ids, plain = _Table(self.learned(words.dictionary.to_pylist())).joined(words.indices.to_numpy(), at)
+        return zip(counts.tolist(), ids.to_pylist(), plain.to_pylist())
+
+    def learned(self, words: list[bytes]) -> list[Tokens]:
+        """The tokens of distinct words; those not known yet are encoded."""
         if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        if self.chunk_bytes > REMEMBERED_BYTES:
-            self.chunks, self.chunk_bytes = {}, 0
-        cut, new = [], {}
-        for text in texts:
-            if not any(mark in text for mark in self.special):
-                text = text.lower()  # of bytes: A to Z only
-            data = np.frombuffer(text, dtype=np.uint8)
-            at = self.clean_joins(text, data)
-            ends = ends_chunk(data, at)
-            chunks = _cut(text, at[ends].tolist())
-            cut.append(chunks)
-            if not all(chunk in self.chunks or chunk in new for chunk in chunks):
-                inner = np.split(at, np.flatnonzero(ends))
-                begin = 0
-                for chunk, own in zip(chunks, inner):
-                    if chunk not in self.chunks and chunk not in new:
-                        new[chunk] = _cut(chunk, (own[own > begin] - begin).tolist())
-                    begin += len(chunk)
-        self.learn({word for words in new.values() for word in words if word not in self.words})
-        for chunk, words in new.items():
-            counts, ids, plain = zip(*[known for word in words if (known := self.words[word])[0]] or [(0, "", "")])
-            self.chunks[chunk] = (sum(counts), " ".join(ids), " ".join(plain))
-            self.chunk_bytes += len(chunk)
-        return [[known for chunk in chunks if (known := self.chunks[chunk])[0]] for chunks in cut]
-
-    def learn(self, words: set[bytes]) -> None:
-        """Encode words that are not known yet."""
-        words = list(words)
-        for begin in range(0, len(words), 4096):
-            part = words[begin : begin + 4096]
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in part], add_special_tokens=False)
-            ids = [e.ids for e in encoded]
-            decoded = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
-            for word, own, plain in zip(part, ids, decoded):
-                self.words[word] = (len(own), " ".join(map(str, own)), plain)
+            self.words, self.older_words = {}, self.words
+        missing = [word for word in words if word not in self.words]
+        self.words.update((word, self.older_words[word]) for word in missing if word in self.older_words)
+        new = [word for word in missing if word not in self.older_words]
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
+        for word, own, plain in zip(new, ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
+            self.words[word] = (len(own), " ".join(map(str, own)), plain)
+        return [self.words[word] for word in words]
 
 
 @lru_cache(maxsize=1)
@@ -143,24 +191,20 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_id
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, some MB
 
-    def sha(parts):
-        return hashlib.sha256(" ".join(parts).encode()).hexdigest()
+    def sha(texts):
+        return pa.array([hashlib.sha256(text.encode()).hexdigest() for text in texts.to_pylist()], pa.string())
 
     def run(batches):
+        # Spark already runs one task a core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _encoder(definition.value)
         for batch in batches:
             for begin, end in _slices(batch.column(place)):
                 rows = batch.slice(begin, end - begin)
-                texts = [(text or "").encode() for text in rows.column(place).to_pylist()]
-                found = encoder.encode(texts)
-                columns = [
-                    pa.array([sum(c[0] for c in chunks) for chunks in found], pa.int64()),
-                    pa.array([sha(c[1] for c in chunks) for chunks in found]),
-                    pa.array([sha(c[2] for c in chunks) for chunks in found]),
-                ]
+                counts, ids, plain = encoder.encode(rows.column(place))
+                columns = [pa.array(counts), sha(ids), sha(plain)]
                 if keep_ids:
-                    ids = [np.array(" ".join(c[1] for c in chunks).split(), dtype=np.int32) for chunks in found]
-                    columns.append(pa.array(ids, pa.list_(pa.int32())))
+                    columns.append(pa.array([np.fromstring(own, dtype=np.int32, sep=" ") for own in ids.to_pylist()], pa.list_(pa.int32())))
                 yield pa.RecordBatch.from_arrays([*rows.columns, *columns], [*batch.schema.names, *added])
 
     schema = StructType(list(docs.schema.fields))
@@ -169,7 +213,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_id
     return docs.mapInArrow(run, schema)
 
 
-def _slices(column: pa.Array, most: int = 1 << 21):
+def _slices(column: pa.Array, most: int = 1 << 22):
     """Row ranges of about ``most`` bytes of text each."""
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1]
     begin = 0

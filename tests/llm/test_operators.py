@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -171,6 +172,20 @@ def test_encoding_equals_the_tokenizer(docs, texts):
         assert row.decoded_sha256 == hashlib.sha256(tokenizer.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_encoding_parts_of_a_column(texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = tokens.ChunkEncoder(tokenizer)
+    odd = ["", " ", "tail ", " head", "a\tb\nc  d", "A <|endoftext|> B", "X <|ENDOFTEXT|> y", "don't 's it", "\u0130stanbul \u00c9", "\u00a0 x"]
+    column = pa.array([*odd, *(text or "" for text in texts), *odd])
+    for begin in range(0, len(column), 7):
+        part = column.slice(begin, 7)
+        counts, ids, plain = encoder.encode(part)
+        want = [tokenizer.encode(text, add_special_tokens=False).ids for text in part.to_pylist()]
+        assert counts.tolist() == [len(own) for own in want]
+        assert ids.to_pylist() == [" ".join(map(str, own)) for own in want]
+        assert plain.to_pylist() == [tokenizer.decode(own, skip_special_tokens=False) for own in want]
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(6)
     items = [sentences(rng, 30) for _ in range(5)]
