@@ -163,6 +163,15 @@ def test_page_text():
     assert page_wrappers.extract("", []) == ""
 
 
+def test_pages_read_alike_with_small_and_large_host_tables(spark, monkeypatch):
+    page = "<body><nav>Menu</nav><{0}><p>Page {1}</p></{0}></body>"
+    rows = [(i, f"https://site{i % 3}.example.test/{i}", page.format("article" if i % 4 else "div", i)) for i in range(24)]
+    pages = spark.createDataFrame([*rows, (24, None, None), rows[0]], "page_id long, url string, html string")
+    small = sorted(map(str, page_wrappers.main_text(pages).collect()))
+    monkeypatch.setattr(page_wrappers, "SMALL_TABLE", 0)
+    assert len(small) == 26 and small == sorted(map(str, page_wrappers.main_text(pages).collect()))
+
+
 def test_encoding_equals_the_tokenizer(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
