@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from logloom.llm.components import saved, small_or_shuffled, with_computed
 
-#: Lines with fewer words are left alone; they say too little to be copies.
+#: Lines with fewer words only count as copies when all words agree; one changed word changes too much of them.
 MIN_WORDS = 6
 
 
@@ -81,15 +81,17 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     further up in the same one. Returns one row for each repeated line: its
     document's id and ``line`` (from 0), and the earliest line it repeats as
     ``first_doc_id`` and ``first_line``. Lines with fewer than ``MIN_WORDS``
-    words never count, nor do texts that are NULL or have no id.
+    words must repeat exactly, white space aside. Blank lines never count, nor
+    do texts that are NULL or have no id.
     """
     lines = _lines(docs, id_col, text_col)
-    every = with_computed(lines, words=_words(F.col("text"))).where(F.size("words") >= MIN_WORDS)
+    every = with_computed(lines, words=_words(F.col("text"))).where(F.size("words") > 0)
     at = F.struct("doc", "line").alias("at")
     size = F.size("words")
-    hashed = saved(every.select(at, F.xxhash64("words", F.lit(0)).alias("hash"), _half_keys(F.col("words"), size).alias("halves")))
-    distinct = hashed.groupBy("hash").agg(F.min(F.struct("at", "halves")).alias("first")).select("hash", "first.at", "first.halves")
-    distinct = saved(distinct)
+    halves = F.when(size >= MIN_WORDS, _half_keys(F.col("words"), size))
+    hashed = saved(every.select(at, F.xxhash64("words", F.lit(0)).alias("hash"), halves.alias("halves")))
+    distinct = hashed.groupBy("hash").agg(F.min(F.struct("at", "halves")).alias("first"), F.count("*").alias("copies"))
+    distinct = saved(distinct.select("hash", "first.at", "first.halves", "copies"))
 
     halves = distinct.select("hash", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("half")
@@ -105,8 +107,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     earlier = texts.select(F.col("at").alias("first"), F.col("words").alias("first_words"))
     near = partner.join(texts, "hash").join(earlier, "first").where(_within_one_edit(F.col("words"), F.col("first_words"))).select("hash", "first")
 
-    earliest = distinct.select("hash", "at").join(near, "hash", "left").select("hash", F.coalesce("first", "at").alias("first"))
-    found = hashed.select("hash", "at").join(earliest, "hash").where("first < at")
+    earliest = distinct.select("hash", "at", "copies").join(near, "hash", "left").where("copies > 1 or first is not null")
+    earliest = saved(earliest.select("hash", F.coalesce("first", "at").alias("first")))
+    found = hashed.select("hash", "at").join(small_or_shuffled(earliest), "hash").where("first < at")
     return found.select(F.col("at.doc").alias(id_col), "at.line", F.col("first.doc").alias(f"first_{id_col}"), F.col("first.line").alias("first_line"))
 
 

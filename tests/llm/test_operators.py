@@ -94,10 +94,10 @@ def test_repeated_lines(spark):
     rng.shuffle(lines)
     rows = [(i, "\n".join(lines[5 * i : 5 * i + 5])) for i in range(22)] + [(90, None), (91, ""), (None, lines[0])]
     table = spark.createDataFrame(rows, "doc_id long, text string")
-    every = [((i // 5, i % 5), line.split(" ")) for i, line in enumerate(lines) if line.count(" ") >= 5]
+    every = [((i // 5, i % 5), line.split(" ")) for i, line in enumerate(lines)]
     want = {}
     for at, words in every:
-        first = min(other for other, own in every if near(own, words))
+        first = min(other for other, own in every if own == words or (min(len(own), len(words)) >= 6 and near(own, words)))
         if first < at:
             want[at] = first
     found = {(r.doc_id, r.line): (r.first_doc_id, r.first_line) for r in line_dedup.repeated_lines(table).collect()}
@@ -107,6 +107,12 @@ def test_repeated_lines(spark):
     assert left == {i: t for i, t in kept.items() if t} | {90: None, 91: ""}
 
 
+def test_short_lines_repeat_exactly(spark):
+    texts = ["All rights reserved.\n\n版权所有，保留一切权利。", " \nAll rights reserved.\nAll rights waived.", "\n版权所有，保留一切权利。\n"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(map(tuple, line_dedup.repeated_lines(table).collect())) == [(1, 1, 0, 0), (2, 1, 0, 2)]
+
+
 def test_language(spark):
     rng = random.Random(2)
     speech = {"aa": ["the", "thing", "with", "other", "these"], "bb": ["und", "nicht", "durch", "schon", "einer"]}
