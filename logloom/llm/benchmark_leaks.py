@@ -63,18 +63,24 @@ class Benchmark:
         return np.unique(np.concatenate(found), axis=0)
 
     def passage(self, words: np.ndarray, begin: int, end: int, item: int, shift: int) -> tuple[int, int, int] | None:
-        """The best passage along one line: its equal words, its first word in the texts, and its length."""
+        """The passage with most equal words along one line: their number, its first word in the text, and its length."""
         own = self.words[self.at[item] : self.at[item + 1]]
         first, last = max(0, begin - shift), min(len(own), end - shift)
         equal = own[first:last] == words[first + shift : last + shift]
-        # stretches with the wanted likeness are those whose sum does not fall below zero
-        total = np.append(0, np.cumsum(np.where(equal, 1 - LIKENESS, -LIKENESS)))
-        lowest = np.minimum.accumulate(total)
-        stop = int((total - lowest).argmax())
-        start = int(total[: stop + 1].argmin())
-        count = int(equal[start:stop].sum())
-        if count < min(ENOUGH_WORDS, max(5, ITEM_SHARE * len(own))):
+        agreed = np.append(0, np.cumsum(equal))
+        wanted = min(ENOUGH_WORDS, max(5, ITEM_SHARE * len(own)))
+        if agreed[-1] < wanted:
             return None
+        # a stretch has the wanted likeness when this sum is no lower at its end than at its start, but for rounding
+        total = agreed - LIKENESS * np.arange(len(agreed))
+        # for each end, the earliest such start has most equal words
+        starts = np.searchsorted(-np.minimum.accumulate(total), -total - 1e-6)
+        counts = agreed - agreed[starts]
+        stop = int(counts.argmax())
+        count = int(counts[stop])
+        if count < wanted:
+            return None
+        start = int(starts[stop]) + int(equal[starts[stop] : stop].argmax())
         return count, first + start + shift - begin, stop - start
 
 

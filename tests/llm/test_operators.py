@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from logloom.llm import benchmark_leaks, language, line_dedup, page_wrappers, personal_data, pivot_search, quality, secrets, signature_tree, tokens
+from logloom.llm import benchmark_leaks, language, line_dedup, packed, page_wrappers, personal_data, pivot_search, quality, secrets, signature_tree, tokens
 
 WORDS = [a + b for a in "ba ke li mo nu sa te vi".split() for b in "rin dal tos mek gul".split()]
 
@@ -213,6 +213,31 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks.leaks(benchmark.withColumnRenamed("item_id", "doc_id"), benchmark.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("replaced", [10, 15, 20])
+def test_passages_with_replaced_words(replaced):
+    rng = random.Random(replaced)
+    items = [[rng.choice(WORDS) for _ in range(rng.randint(16, 59))] for _ in range(100)]
+    texts = []
+    for item in items:
+        own = list(item)
+        for i in rng.sample(range(len(own)), len(own) * replaced // 100):
+            own[i] = "other"
+        texts.append(" ".join(["before", *own, "after"]))
+    # every fifth word replaced
+    texts.append(" ".join("other" if i % 5 == 4 else word for i, word in enumerate(max(items, key=len))))
+    known, own = (next(iter(packed.words(pa.array(rows)))) for rows in ([" ".join(item) for item in items], texts))
+    benchmark = benchmark_leaks.Benchmark(np.arange(len(items)), known.hashes, known.at)
+    found = {}
+    for text, item, shift in benchmark.hits(own.hashes, own.at).tolist():
+        passage = benchmark.passage(own.hashes, int(own.at[text]), int(own.at[text + 1]), item, shift)
+        if passage:
+            assert passage[0] >= benchmark_leaks.LIKENESS * passage[2] - 1e-6
+            found[text, item] = max(passage, found.get((text, item), passage))
+    longest = items.index(max(items, key=len))
+    assert {(i, i) for i in range(len(items))} | {(len(items), longest)} <= set(found)
+    assert all(found[i, i][0] >= len(item) - len(item) * replaced // 100 for i, item in enumerate(items))
+
+
 def test_quality(spark):
     rng = random.Random(8)
     rows = [(i, sentences(rng, 60) if i % 2 else sentences(rng, 60).upper().replace(" ", "!! "), i % 2) for i in range(200)] + [(900, None, None)]
