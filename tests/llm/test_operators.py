@@ -125,6 +125,27 @@ def test_language(spark):
     assert language.learn(table.limit(0)) == {}
 
 
+def test_unknown_languages_are_rejected():
+    rng = random.Random(9)
+    # made-up languages, each with consonants and words of its own
+    speech = {}
+    for lang, first in [("aa", "bdgk"), ("bb", "lmnr"), ("cc", "stvz"), ("dd", "fhjp")]:
+        speech[lang] = ["".join(rng.choice(first) + rng.choice("aeiou") for _ in range(rng.randint(1, 4))) for _ in range(600)]
+
+    def text(lang, words):
+        return " ".join(rng.choices(speech[lang], k=words))
+
+    known = {lang: [text(lang, rng.randint(5, 300)) for _ in range(100)] for lang in ("aa", "bb", "cc")}
+    dictionaries = language._dictionaries(known)
+    dictionaries.margins = language.least_margins(known)
+    model = language.Classifier(dictionaries)
+    for words in (12, 120, 400):
+        kept = sum(model.classify(text(lang, words))[::2] == (lang, True) for lang in known for _ in range(20))
+        assert kept >= 57, (words, kept)
+    # a few words may be too short to tell
+    assert not any(model.classify(text("dd", words))[2] for words in (120, 400) for _ in range(20))
+
+
 BASE = [
     (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
     (r"[0-9]+(\.[0-9]+){3}", lambda m: all(int(p) <= 255 for p in m.split("."))),
