@@ -190,6 +190,19 @@ def test_page_text():
     assert page_wrappers.extract("", []) == ""
 
 
+def test_pages_without_landmarks_keep_all_their_text(spark):
+    page = "<body><div>Slogan</div><{0}><h1>Title</h1><p>One</p>{1}<p>Two</p>{2}</{0}><nav>Menu</nav></body>"
+    rows = [page.format("article", "", "")] * 20 + [page.format("div", "<ul><li>Item</li></ul>", "<blockquote>Quote</blockquote>")]
+    pages = spark.createDataFrame([(i, "https://a.example.test/", html) for i, html in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_wrappers.main_text(pages).collect()}
+    assert found == dict.fromkeys(range(20), "Title One Two") | {20: "Title One Item Two Quote"}
+
+
+def test_layout_names_mark_no_aside():
+    for page in ("<body class='sidebar'><article>Text</article>", "<body><div class='page no-sidebar'><article>Text</article></div>"):
+        assert page_wrappers.extract(page, []) == "Text"
+
+
 def test_pages_read_alike_with_small_and_large_host_tables(spark, monkeypatch):
     page = "<body><nav>Menu</nav><{0}><p>Page {1}</p></{0}></body>"
     rows = [(i, f"https://site{i % 3}.example.test/{i}", page.format("article" if i % 4 else "div", i)) for i in range(24)]
