@@ -22,7 +22,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 CONTEXT_KINDS = ("handle", "profile", "iban", "account")
 KINDS = BASE_KINDS + CONTEXT_KINDS
 
-#: Words that announce an identifier, as they stand in lower case, capitalised or upper case.
+#: Words that announce an identifier, in any mix of upper and lower case.
 CUES = ["iban", "account number", "account no", "account id", "customer number", "customer id", "passport", "ssn", "tax id", "user id"]
 
 _MAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]*")
@@ -48,8 +48,7 @@ def _automaton() -> ahocorasick.Automaton:
     found.add_word("@", "mail")
     found.add_word("://", "url")
     for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(form, "cue")
+        found.add_word(cue, "cue")
     found.make_automaton()
     return found
 
@@ -104,7 +103,8 @@ class Finder:
         """(start, place of the kind in KINDS, end) in order; a context span never overlaps a base span."""
         found = []
         done = {"mail": 0, "number": 0}  # where the last run of each sort ended
-        for last, anchor in self.anchors.iter(text):
+        # bytes lower only A-Z, so all positions stay
+        for last, anchor in self.anchors.iter(text.encode().lower().decode()):
             if anchor in done:
                 if last < done[anchor]:
                     continue

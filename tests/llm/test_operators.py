@@ -164,6 +164,13 @@ def test_personal_data():
         assert [s for s in finder.spans(text) if s[1] < len(BASE)] == want, text
 
 
+def test_identifiers_in_any_case():
+    # made-up numbers
+    for cue in ("User ID", "Customer ID", "Account ID", "Tax ID", "Account Number", "customer Number"):
+        text = f"\u0130 {cue}: 20417733"
+        assert personal_data.Finder().spans(text) == [(len(text) - 8, personal_data.KINDS.index("account"), len(text))]
+
+
 def test_secrets(spark):
     # made-up strings with the syntax of secrets
     parts = ["token", "SECRET", "api_key", " = ", ":", '"', "AKIA", "ABCD1234EFGH5678", "0123456789abcdef", "deadbeefcafe", "é", "\x01", " ", "😀"]
