@@ -96,10 +96,11 @@ class ChunkEncoder:
         self.chunk_bytes = 0
         # by the bytes around a space: 0 not seen yet, 1 can be cut, 2 cannot
         self.joins = np.zeros(1 << 16, dtype=np.int8)
-        # where the vocabulary ignores case, so may the memory; added tokens keep theirs
+        # where the vocabulary ignores case, so may the memory; added tokens keep theirs, and so do
+        # letters under combining marks, as some compose with a mark in one case only
         ignores_case = self.ids(b"Word WORD") == self.ids(b"word word")
         first = {re.escape(token.content[:1]) for token in tokenizer.get_added_tokens_decoder().values()}
-        self.keeps_case = ("|".join(sorted(first)) or "$.") if ignores_case else ""
+        self.keeps_case = "|".join([*sorted(first), r"[A-Z][^\x20-\x7E]*\p{M}"]) if ignores_case else ""
 
     def ids(self, text: bytes) -> list[int]:
         return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids

@@ -232,6 +232,7 @@ def test_encoding_parts_of_a_column(texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     encoder = tokens.ChunkEncoder(tokenizer)
     odd = ["", " ", "tail ", " head", "a\tb\nc  d", "A <|endoftext|> B", "X <|ENDOFTEXT|> y", "don't 's it", "\u0130stanbul \u00c9", "\u00a0 x"]
+    odd += [f"a {letter}ab b" for letter in ("H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a")]
     column = pa.array([*odd, *(text or "" for text in texts), *odd])
     for begin in range(0, len(column), 7):
         part = column.slice(begin, 7)
