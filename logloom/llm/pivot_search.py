@@ -95,13 +95,15 @@ def _least_distances(cells: DataFrame, groups: DataFrame, pivots: np.ndarray, k:
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, own: np.ndarray, k: int):
-    """Row, id and score of the k best columns of each row, and of all that tie with the last of them."""
+    """Row, id and score of the k best columns of each row but its own, and of all that tie with the last of them."""
     scores = np.where(ids[None, :] == own[:, None], np.iinfo(np.int64).min, scores)
     if scores.shape[1] > k:
         enough = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
         row, column = np.nonzero(scores >= enough[:, None])
     else:
         row, column = np.nonzero(np.ones(scores.shape, dtype=bool))
+    other = ids[column] != own[row]
+    row, column = row[other], column[other]
     return row, ids[column], scores[row, column]
 
 
@@ -109,7 +111,7 @@ def _keep(row, ids, scores, k):
     order = np.lexsort((ids, -scores, row))
     row, ids, scores = row[order], ids[order], scores[order]
     first = np.searchsorted(row, row)
-    keep = (np.arange(len(row)) - first < k) & (scores > np.iinfo(np.int64).min)
+    keep = np.arange(len(row)) - first < k
     return row[keep], ids[keep], scores[keep]
 
 

@@ -77,6 +77,14 @@ def test_top_inner_products(spark):
     assert pivot_search.top_inner_products(vectors.limit(0), vectors.limit(0)).collect() == []
 
 
+def test_own_vector_takes_no_place():
+    ids = np.append(np.arange(1, 4097), 0)  # the query's own vector comes alone after a full chunk
+    vectors = pa.array([[1]] + [[int(i)] for i in ids], pa.list_(pa.int64()))
+    columns = [pa.array(np.zeros(4098, dtype=np.int32)), pa.array([0] + [1] * 4097, pa.int32()), pa.array(np.append(0, ids)), vectors]
+    (found,) = pivot_search._solve(1, 5)([pa.RecordBatch.from_arrays(columns, ["unit", "role", "id", "v"])])
+    assert found.column(1).to_pylist() == [4096, 4095, 4094, 4093, 4092]
+
+
 def near(a, b):
     def common(x, y):
         return next((i for i, (p, q) in enumerate(zip(x, y)) if p != q), min(len(x), len(y)))
