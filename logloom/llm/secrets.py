@@ -40,15 +40,20 @@ class CharacterClass:
 
 #: The first class that a whole candidate matches decides.
 CLASSES = [
-    CharacterClass(r"[0-9+/_=-]+|[A-Za-z+/_=-]+", float("inf")),
+    CharacterClass(r"[0-9+/_=-]+", 2.6),
+    CharacterClass(r"[A-Za-z+/_=-]+", 3.4),
     CharacterClass(r"[0-9a-fA-F-]+", 3.0),
     CharacterClass(r".*", 3.8),
 ]
-#: Strings that are random or varied but no secrets: UUIDs, alphabets, paths and hyphenated words.
+#: Strings that are random or varied but no secrets: UUIDs, alphabets, paths and hyphenated
+#: words, long words and identifiers that can be spoken, dates and grouped numbers, and times without separators.
 ALLOWED = [
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(?i).*(abcdefgh|qwertyui|12345678|example).*",
     r"/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}",
+    r"(?!.*(?i:[b-df-hj-np-tv-xz]{7}))([A-Z]?[a-z]{2,}+|[A-Z]{2,})+",
+    r"[+/_=-]*[0-9]{1,8}([+/_=-]+[0-9]{1,8})+[+/_=-]*",
+    r"(19|20)[0-9]{2}(0[1-9]|1[0-2])([0-2][0-9]|3[01])([01][0-9]|2[0-3])([0-5][0-9]){2}[0-9]{6,9}",
 ]
 
 # marks around matches; texts hold no such characters once they are replaced

@@ -197,6 +197,13 @@ def test_random_strings_are_secrets(spark):
     assert row.spans == "random:2:23"
 
 
+def test_random_letters_and_digits_are_secrets(spark):
+    made_up = ["qZkTvWbXnRmLpGhSdFjC", "xkqzvbwtrmplfjhgdcns", "83920174650918273645"]
+    ordinary = ["getUserAccountInformation", "internationalizations", "Donaudampfschifffahrtsgesellschaft", "2026-03-01/2026-03-14", "20260314190000123456"]
+    rows = secrets.find(spark.createDataFrame([(text,) for text in made_up + ordinary], "text string")).collect()
+    assert {r.text: r.spans for r in rows} == {text: "random:0:20" for text in made_up} | dict.fromkeys(ordinary, "")
+
+
 def test_page_text():
     page = "<html><nav><a>Menu</a></nav>{}<h1>T &amp; t</h1><p>One <b>t</b>wo<br>three<p class='ad'>Buy</p><p>Four</p>{}<footer>End</footer>"
     whole, bare = page.format("<article>", "</article>"), page.format("<div>", "</div>")
