@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 
 from logloom.llm import (
     benchmark_leaks,
+    hard_negatives,
     language,
     line_dedup,
+    merkle,
     page_wrappers,
     personal_data,
     pivot_search,
     quality,
     secrets,
     signature_tree,
+    token_files,
     tokens,
 )
-from logloom.llm.components import saved
+from logloom.llm.components import saved, with_computed
+from logloom.session import job_dir
 from logloom.sources.tables import read_table
 
 
@@ -94,3 +98,40 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = quality.score(measured, quality.fit(measured.join(labels.where(~held_out("id")), "id")))
     predicted = (F.col("score") >= 0.7).cast("int")
     return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector and its five best positives, up to five negatives that score almost as high.
+
+    One label in seven is shifted first, as labels in real collections are noisy.
+    """
+    table = read_table(spark, tables_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).cast("long").alias("label")
+    whole = pivot_search.integer_vectors(table, "vec_id", "embedding", 256)
+    vectors = saved(whole.join(table.where("label IS NOT NULL").select(F.col("vec_id").alias("id"), label), "id"))
+    return hard_negatives.mine(vectors, vectors.where("id % 100 = 0"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof for every document that it belongs to the table, tried out on a copy with changed texts.
+
+    In the copy every fifth text, by a hash of its id, is in lower case; such a
+    document must not lead to the root any more.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    leaves = with_computed(docs, leaf=merkle.record_digest(*fields, "text"), altered=F.when(changed, merkle.record_digest(*fields, lowered)))
+    proved = merkle.manifest(leaves.select("doc_id", "source", "leaf", "altered"), "source", "doc_id")
+    found = with_computed(proved, found=merkle.folded(F.coalesce("altered", "leaf"), F.col("steps")))
+    texts = {"leaf": F.col("leaf"), "subroot": F.col("subroot"), "root": F.col("root"), "proof_sha256": merkle.proof_digest(F.col("steps")), "folded_root": F.col("found")}
+    return found.select("doc_id", *(merkle.as_text(value).alias(name) for name, value in texts.items()), (F.col("found") == F.col("root")).alias("verified"))
+
+
+def filed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, and list each document as read back from them."""
+    folder = job_dir(spark, "token_files", fresh=True)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write(read_table(spark, tables_dir, "documents"), vocabulary, folder, end_id=2)
+    return token_files.read(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
