@@ -13,7 +13,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,19 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
+from logloom.llm.remembered import Remembered
+from logloom.llm.word_ids import learned
+
 #: A space ends a chunk when the hash of the bytes before it is a multiple of this.
 CUT_EVERY = 32
-#: Words (twice as many at most) and bytes of chunks that one Python worker remembers.
-REMEMBERED_WORDS = 400_000
-REMEMBERED_BYTES = 40_000_000
+#: Bytes of words and of chunks, ids included, that one Python worker remembers.
+WORD_BYTES, CHUNK_BYTES = 60_000_000, 10_000_000
 
 _SPACE = 32
 _BETWEEN = pa.scalar(" ", pa.large_string())
 _POWERS = np.multiply.accumulate(np.full(8, 1_000_003, dtype=np.uint32))
 
-#: What encoding a piece of text gives: number of tokens, their ids, their decoded text.
-Tokens = tuple[int, str, str]
-
 
 def single_spaces(data: np.ndarray, text_at: np.ndarray) -> np.ndarray:
     """Positions of spaces between two visible characters of one text, in the UTF-8 bytes of several."""
@@ -65,24 +63,6 @@ def _pieces(data: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
 
 
-class _Table:
-    """The tokens of some distinct pieces, by number, to be put together in any order."""
-
-    def __init__(self, known: list[Tokens]):
-        counts, ids, plain = zip(*known) if known else ((), (), ())
-        self.counts = np.array(counts, dtype=np.int64)
-        self.texts = [pa.array(column, pa.large_string()) for column in (ids, plain)]
-
-    def joined(self, pieces: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """The tokens of groups of pieces, the groups starting at the given places."""
-        counts = self.counts[pieces]
-        total, filled = (np.concatenate([[0], np.cumsum(x)]) for x in (counts, counts > 0))
-        pieces = pa.array(pieces[counts > 0])
-        groups = pa.array(filled[at].astype(np.int32))
-        ids, plain = (pc.binary_join(pa.ListArray.from_arrays(groups, column.take(pieces)), _BETWEEN) for column in self.texts)
-        return np.diff(total[at]), ids, plain
-
-
 class ChunkEncoder:
     """Encodes texts chunk by chunk; gives the same tokens as encoding them whole."""
 
@@ -90,10 +70,7 @@ class ChunkEncoder:
         self.tokenizer = tokenizer
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[bytes, Tokens] = {}
-        self.older_words: dict[bytes, Tokens] = {}
-        self.chunks: dict[bytes, Tokens] = {}
-        self.chunk_bytes = 0
+        self.words, self.chunks = Remembered(WORD_BYTES), Remembered(CHUNK_BYTES)
         # by the bytes around a space: 0 not seen yet, 1 can be cut, 2 cannot
         self.joins = np.zeros(1 << 16, dtype=np.int8)
         # where the vocabulary ignores case, so may the memory; added tokens keep theirs, and so do
@@ -101,6 +78,9 @@ class ChunkEncoder:
         ignores_case = self.ids(b"Word WORD") == self.ids(b"word word")
         first = {re.escape(token.content[:1]) for token in tokenizer.get_added_tokens_decoder().values()}
         self.keeps_case = "|".join([*sorted(first), r"[A-Z][^\x20-\x7E]*\p{M}"]) if ignores_case else ""
+        size = max(tokenizer.get_vocab(with_added_tokens=True).values(), default=0) + 1
+        self.decimals = pa.array(map(str, range(size)), pa.large_string())
+        self.tokens = pa.array([tokenizer.id_to_token(i) or "" for i in range(size)], pa.large_string())
 
     def ids(self, text: bytes) -> list[int]:
         return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
@@ -120,8 +100,8 @@ class ChunkEncoder:
                 self.joins[kind] = 1 if self.ids(left + right) == self.ids(left) + self.ids(right) else 2
         return at[self.joins[kinds] == 1]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """For each text the number of its tokens, and their ids and decoded texts joined by spaces."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where those of each text begin, with the end."""
         # taking all rows gives the slice buffers of its own, which ascii_lower needs
         texts = texts.cast(pa.large_string()).fill_null("").take(pa.array(np.arange(len(texts))))
         marked = pc.match_substring_regex(texts, self.keeps_case)
@@ -133,42 +113,31 @@ class ChunkEncoder:
         at = self.clean_joins(data, text_at)
         chunk_at = _merged(text_at, at[ends_chunk(data, at)])
         chunks = _pieces(data, chunk_at).dictionary_encode()
-        numbers = chunks.indices.to_numpy()
-        distinct = chunks.dictionary.to_pylist()
-        found = [self.chunks.get(chunk) for chunk in distinct]
-        new = np.array([known is None for known in found], dtype=bool)
-        if new.any():
-            first = np.empty(len(distinct), dtype=np.int64)
-            first[numbers[::-1]] = np.arange(len(numbers))[::-1]
-            first = np.sort(first[new])
-            learned = self.from_words(data, _merged(text_at, at), chunk_at[first], chunk_at[first + 1])
-            if self.chunk_bytes > REMEMBERED_BYTES:
-                self.chunks, self.chunk_bytes = {}, 0
-            for number, tokens in zip(numbers[first].tolist(), learned):
-                found[number] = self.chunks[distinct[number]] = tokens
-                self.chunk_bytes += len(distinct[number])
-        return _Table(found).joined(numbers, np.searchsorted(chunk_at, text_at))
-
-    def from_words(self, data: np.ndarray, cuts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[Tokens]:
-        """The tokens of new chunks, put together from those of their words."""
+        which = chunks.indices.to_numpy()
+        first = np.empty(len(chunks.dictionary), dtype=np.int64)
+        first[which[::-1]] = np.arange(len(which))[::-1]
+
+        def from_words(new: list[int]) -> tuple[np.ndarray, np.ndarray]:
+            return self.from_words(data, _merged(text_at, at), chunk_at[first[new]], chunk_at[first[new] + 1])
+
+        numbers = self.chunks.numbers(chunks.dictionary.to_pylist(), from_words)
+        ids, begin = self.chunks.joined(numbers[which])
+        return ids, begin[np.searchsorted(chunk_at, text_at)]
+
+    def from_words(self, data: np.ndarray, cuts: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each new chunk has, and the ids in a row, put together from those of the words."""
         low, high = np.searchsorted(cuts, begin), np.searchsorted(cuts, end)
         at = np.concatenate([[0], np.cumsum(high - low)])
         inside = np.arange(at[-1]) + np.repeat(low - at[:-1], high - low)
         words = _pieces(data, cuts).take(pa.array(inside)).dictionary_encode()
-        counts, ids, plain = _Table(self.learned(words.dictionary.to_pylist())).joined(words.indices.to_numpy(), at)
-        return zip(counts.tolist(), ids.to_pylist(), plain.to_pylist())
-
-    def learned(self, words: list[bytes]) -> list[Tokens]:
-        """The tokens of distinct words; those not known yet are encoded."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words, self.older_words = {}, self.words
-        missing = [word for word in words if word not in self.words]
-        self.words.update((word, self.older_words[word]) for word in missing if word in self.older_words)
-        new = [word for word in missing if word not in self.older_words]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)]
-        for word, own, plain in zip(new, ids, self.tokenizer.decode_batch(ids, skip_special_tokens=False)):
-            self.words[word] = (len(own), " ".join(map(str, own)), plain)
-        return [self.words[word] for word in words]
+        distinct = words.dictionary.to_pylist()
+        numbers = self.words.numbers(distinct, lambda new: learned(self.tokenizer, [distinct[i] for i in new]))
+        ids, word_at = self.words.joined(numbers[words.indices.to_numpy()])
+        return np.diff(word_at[at]), ids
+
+    def written(self, ids: np.ndarray, at: np.ndarray, words: pa.Array) -> pa.Array:
+        """For each text the entries of ``words`` for its ids, joined by single spaces."""
+        return pc.binary_join(pa.LargeListArray.from_arrays(pa.array(at), words.take(pa.array(ids))), _BETWEEN)
 
 
 @lru_cache(maxsize=1)
@@ -193,7 +162,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_id
         definition = docs.sparkSession.sparkContext.broadcast(file.read())  # one vocabulary, some MB
 
     def sha(texts):
-        return pa.array([hashlib.sha256(text.encode()).hexdigest() for text in texts.to_pylist()], pa.string())
+        return pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in texts], pa.string())
 
     def run(batches):
         # Spark already runs one task a core
@@ -202,10 +171,10 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_id
         for batch in batches:
             for begin, end in _slices(batch.column(place)):
                 rows = batch.slice(begin, end - begin)
-                counts, ids, plain = encoder.encode(rows.column(place))
-                columns = [pa.array(counts), sha(ids), sha(plain)]
+                ids, at = encoder.encode(rows.column(place))
+                columns = [pa.array(np.diff(at)), *(sha(encoder.written(ids, at, words)) for words in (encoder.decimals, encoder.tokens))]
                 if keep_ids:
-                    columns.append(pa.array([np.fromstring(own, dtype=np.int32, sep=" ") for own in ids.to_pylist()], pa.list_(pa.int32())))
+                    columns.append(pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(ids.astype(np.int32))))
                 yield pa.RecordBatch.from_arrays([*rows.columns, *columns], [*batch.schema.names, *added])
 
     schema = StructType(list(docs.schema.fields))
@@ -214,7 +183,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text_col: str = "text", keep_id
     return docs.mapInArrow(run, schema)
 
 
-def _slices(column: pa.Array, most: int = 1 << 22):
+def _slices(column: pa.Array, most: int = 1 << 20):
     """Row ranges of about ``most`` bytes of text each."""
     offsets = np.frombuffer(column.buffers()[1], dtype=np.int32)[column.offset : column.offset + len(column) + 1]
     begin = 0

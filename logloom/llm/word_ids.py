@@ -14,9 +14,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Words, and bytes of words with their ids, that one encoder remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
-REMEMBERED_BYTES = 32_000_000
+from logloom.llm.remembered import Remembered
+
+#: Bytes of words and ids that one encoder remembers before it starts afresh.
+REMEMBERED_BYTES = 100_000_000
 
 _WHITE = np.zeros(256, dtype=bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -43,6 +44,13 @@ def splits_words(tokenizer: Tokenizer) -> bool:
     return definition["normalizer"] is None and split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
 
 
+def learned(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many token ids each piece of text has, and the ids in a row."""
+    found = [one.ids for one in tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
+    counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+    return counts, np.fromiter((i for own in found for i in own), dtype=np.uint32, count=counts.sum())
+
+
 class WordEncoder:
     """Encodes texts word by word, with the ids that the tokenizer gives for the whole texts."""
 
@@ -52,13 +60,7 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.by_word = splits_words(tokenizer)
         self.special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self.forget()
-
-    def forget(self) -> None:
-        self.words: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 16, dtype=np.uint32)
-        self.at = [0]  # where the ids of each word begin in ids, and the end
-        self.held = 0
+        self.words = Remembered(REMEMBERED_BYTES)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text begin, with the end; NULL is an empty text."""
@@ -78,12 +80,10 @@ class WordEncoder:
         at = np.flatnonzero(cut)
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
         words = pieces.dictionary_encode()
-        number = self.numbers(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        begin = np.array(self.at)
-        count = (begin[1:] - begin[:-1])[number]
-        total = np.concatenate([[0], np.cumsum(count)])
-        place = np.arange(total[-1]) + np.repeat(begin[number] - total[:-1], count)
-        return self.ids[place], total[np.searchsorted(at, text_at)]
+        distinct = words.dictionary.to_pylist()
+        numbers = self.words.numbers(distinct, lambda new: learned(self.tokenizer, [distinct[i] for i in new]))
+        ids, begin = self.words.joined(numbers[words.indices.to_numpy()])
+        return ids, begin[np.searchsorted(at, text_at)]
 
     def has_special(self, texts: pa.Array) -> np.ndarray:
         """Which texts hold an added token; these are encoded whole."""
@@ -91,20 +91,3 @@ class WordEncoder:
         for token in self.special:
             found |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         return found
-
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        """The numbers of distinct words; those not known yet are encoded."""
-        if len(self.words) > REMEMBERED_WORDS or self.held > REMEMBERED_BYTES:
-            self.forget()
-        new = [word for word in words if word not in self.words]
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        ids = [one.ids for one in found]
-        fresh = np.fromiter((i for own in ids for i in own), dtype=np.uint32)
-        end = self.at[-1]
-        if end + len(fresh) > len(self.ids):
-            self.ids = np.concatenate([self.ids[:end], np.zeros(end + 2 * len(fresh), dtype=np.uint32)])
-        self.ids[end : end + len(fresh)] = fresh
-        self.words.update(zip(new, range(len(self.words), len(self.words) + len(new))))
-        self.at += (end + np.cumsum([len(own) for own in ids], dtype=np.int64)).tolist()
-        self.held += sum(map(len, new)) + 4 * len(fresh)
-        return np.array([self.words[word] for word in words], dtype=np.int64)

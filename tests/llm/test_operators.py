@@ -251,11 +251,23 @@ def test_encoding_parts_of_a_column(texts):
     column = pa.array([*odd, *(text or "" for text in texts), *odd])
     for begin in range(0, len(column), 7):
         part = column.slice(begin, 7)
-        counts, ids, plain = encoder.encode(part)
+        ids, at = encoder.encode(part)
         want = [tokenizer.encode(text, add_special_tokens=False).ids for text in part.to_pylist()]
-        assert counts.tolist() == [len(own) for own in want]
-        assert ids.to_pylist() == [" ".join(map(str, own)) for own in want]
-        assert plain.to_pylist() == [tokenizer.decode(own, skip_special_tokens=False) for own in want]
+        assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == want
+        assert encoder.written(ids, at, encoder.decimals).to_pylist() == [" ".join(map(str, own)) for own in want]
+        assert encoder.written(ids, at, encoder.tokens).to_pylist() == [tokenizer.decode(own, skip_special_tokens=False) for own in want]
+
+
+def test_what_an_encoder_remembers_is_bounded(texts, monkeypatch):
+    monkeypatch.setattr(tokens, "WORD_BYTES", 2000)
+    monkeypatch.setattr(tokens, "CHUNK_BYTES", 2000)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = tokens.ChunkEncoder(tokenizer)
+    for text in filter(None, texts[:60]):
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        # one text more than the limit at most
+        assert max(encoder.words.held, encoder.chunks.held) < 2000 + 250 * len(text.split(" "))
 
 
 def test_benchmark_leaks(spark):

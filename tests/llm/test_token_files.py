@@ -21,7 +21,7 @@ def tokenizer():
 
 
 def test_word_by_word_gives_the_ids_of_whole_texts(tokenizer, monkeypatch):
-    monkeypatch.setattr("logloom.llm.word_ids.REMEMBERED_WORDS", 500)
+    monkeypatch.setattr("logloom.llm.word_ids.REMEMBERED_BYTES", 100_000)
     rng = random.Random(4)
     texts = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 15))) for _ in range(5000)]
     encoder = WordEncoder(Tokenizer.from_file(VOCABULARY))
