@@ -33,7 +33,7 @@ DICTIONARY_BYTES = 65_536
 #: Bytes of compressed documents in a shard; a longer document has a shard of its own.
 SHARD_BYTES = 1 << 20
 #: Bytes of text encoded at once.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 _SHARD = "part int, start long, dictionary string, first_id long, last_id long, ids array<long>, counts array<long>, ends array<long>, data binary"
 
