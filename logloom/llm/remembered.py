@@ -5,11 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 #: What a piece takes besides its bytes and ids: its key, its number and its places in the tables.
 OVERHEAD = 180
 
 
+def as_list(pieces: pa.LargeBinaryArray) -> list[bytes]:
+    """The values of an array without NULLs; several times as fast as ``to_pylist`` for short ones."""
+    _, offsets, data = pieces.buffers()
+    at = np.frombuffer(offsets, dtype=np.int64)[pieces.offset : pieces.offset + len(pieces) + 1].tolist()
+    data = data.to_pybytes() if data else b""
+    return [data[begin:end] for begin, end in zip(at, at[1:])]
+
+
 def _with_room(array: np.ndarray, used: int, more: int) -> np.ndarray:
     """The array itself, or a copy with space for ``more`` values after the used ones."""
     if used + more <= len(array):

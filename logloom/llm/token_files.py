@@ -27,7 +27,8 @@ from tokenizers import Tokenizer
 from logloom.llm.components import saved
 from logloom.llm.word_ids import WordEncoder
 
-#: The dictionary is trained on this many texts of at most so many bytes; longer ones compress well alone.
+#: The dictionary is trained on about this many texts (twice as many at most) of up to so many bytes;
+#: longer ones compress well alone.
 SAMPLE_TEXTS, SAMPLE_BYTES = 1000, 16_384
 DICTIONARY_BYTES = 65_536
 #: Bytes of compressed documents in a shard; a longer document has a shard of its own.
@@ -79,7 +80,8 @@ def write(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, id_col:
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())  # one vocabulary, some MB
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    short = rows.where(F.octet_length("text") <= SAMPLE_BYTES).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_TEXTS)
+    one_in = F.pmod(F.xxhash64("id"), F.lit(max(1, rows.count() // SAMPLE_TEXTS)))
+    short = rows.where((one_in == 0) & (F.octet_length("text") <= SAMPLE_BYTES)).limit(2 * SAMPLE_TEXTS)
     encoder = WordEncoder(Tokenizer.from_str(definition.value))
     kind = "<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     texts = pa.array([row.text for row in short.collect()], pa.string())

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
 
-from logloom.llm.remembered import Remembered
+from logloom.llm.remembered import Remembered, as_list
 from logloom.llm.word_ids import learned
 
 #: A space ends a chunk when the hash of the bytes before it is a multiple of this.
@@ -120,7 +120,7 @@ class ChunkEncoder:
         def from_words(new: list[int]) -> tuple[np.ndarray, np.ndarray]:
             return self.from_words(data, _merged(text_at, at), chunk_at[first[new]], chunk_at[first[new] + 1])
 
-        numbers = self.chunks.numbers(chunks.dictionary.to_pylist(), from_words)
+        numbers = self.chunks.numbers(as_list(chunks.dictionary), from_words)
         ids, begin = self.chunks.joined(numbers[which])
         return ids, begin[np.searchsorted(chunk_at, text_at)]
 
@@ -130,7 +130,7 @@ class ChunkEncoder:
         at = np.concatenate([[0], np.cumsum(high - low)])
         inside = np.arange(at[-1]) + np.repeat(low - at[:-1], high - low)
         words = _pieces(data, cuts).take(pa.array(inside)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = as_list(words.dictionary)
         numbers = self.words.numbers(distinct, lambda new: learned(self.tokenizer, [distinct[i] for i in new]))
         ids, word_at = self.words.joined(numbers[words.indices.to_numpy()])
         return np.diff(word_at[at]), ids

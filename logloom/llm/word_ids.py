@@ -8,13 +8,14 @@ a text there changes no token, so its ids are those of the pieces in a row.
 from __future__ import annotations
 
 import json
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from logloom.llm.remembered import Remembered
+from logloom.llm.remembered import Remembered, as_list
 
 #: Bytes of words and ids that one encoder remembers before it starts afresh.
 REMEMBERED_BYTES = 100_000_000
@@ -48,7 +49,7 @@ def learned(tokenizer: Tokenizer, pieces: list[bytes]) -> tuple[np.ndarray, np.n
     """How many token ids each piece of text has, and the ids in a row."""
     found = [one.ids for one in tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)]
     counts = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-    return counts, np.fromiter((i for own in found for i in own), dtype=np.uint32, count=counts.sum())
+    return counts, np.fromiter(chain.from_iterable(found), dtype=np.uint32, count=counts.sum())
 
 
 class WordEncoder:
@@ -80,7 +81,7 @@ class WordEncoder:
         at = np.flatnonzero(cut)
         pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)])
         words = pieces.dictionary_encode()
-        distinct = words.dictionary.to_pylist()
+        distinct = as_list(words.dictionary)
         numbers = self.words.numbers(distinct, lambda new: learned(self.tokenizer, [distinct[i] for i in new]))
         ids, begin = self.words.joined(numbers[words.indices.to_numpy()])
         return ids, begin[np.searchsorted(at, text_at)]
