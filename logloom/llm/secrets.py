@@ -47,12 +47,13 @@ CLASSES = [
 ]
 #: Strings that are random or varied but no secrets: UUIDs, alphabets, paths and hyphenated
 #: words, long words and identifiers that can be spoken, dates and grouped numbers, and times without separators.
+#: Repeated groups are possessive (``++``): others take a stack frame for each repetition.
 ALLOWED = [
     r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"(?i).*(abcdefgh|qwertyui|12345678|example).*",
-    r"/?([A-Za-z]+[0-9]{0,4}[/_=-]+)+[A-Za-z]*[0-9]{0,4}",
-    r"(?!.*(?i:[b-df-hj-np-tv-xz]{7}))([A-Z]?[a-z]{2,}+|[A-Z]{2,})+",
-    r"[+/_=-]*[0-9]{1,8}([+/_=-]+[0-9]{1,8})+[+/_=-]*",
+    r"/?([A-Za-z]+[0-9]{0,4}[/_=-]+)++[A-Za-z]*[0-9]{0,4}",
+    r"(?!.*(?i:[b-df-hj-np-tv-xz]{7}))([A-Z]?[a-z]{2,}+|[A-Z]{2,})++",
+    r"[+/_=-]*[0-9]{1,8}([+/_=-]+[0-9]{1,8})++[+/_=-]*",
     r"(19|20)[0-9]{2}(0[1-9]|1[0-2])([0-2][0-9]|3[01])([01][0-9]|2[0-3])([0-5][0-9]){2}[0-9]{6,9}",
 ]
 
@@ -80,8 +81,23 @@ def _weight(count: Column) -> Column:
     return F.when(count > 1, count * F.log2(count)).otherwise(0.0)
 
 
+def _stretches(text: Column, size: int) -> Column:
+    """The text in stretches that overlap, so that each window lies whole in one of them."""
+    last = F.greatest(F.length(text) - WINDOW + 1, F.lit(1))
+    return F.transform(F.sequence(F.lit(1), last, F.lit(size)), lambda begin: F.substring(text, begin, F.lit(size + WINDOW - 1)))
+
+
 def highest_entropy(text: Column) -> Column:
-    """The highest Shannon entropy of any ``WINDOW`` characters in a row, in bits a character."""
+    """The highest Shannon entropy of any ``WINDOW`` characters in a row, in bits a character.
+
+    Reaching a place in a text takes longer the farther in it lies, so long
+    texts are cut twice before the window slides.
+    """
+    short = F.flatten(F.transform(_stretches(text, 8192), lambda stretch: _stretches(stretch, 128)))
+    return F.array_max(F.transform(short, _highest_entropy))
+
+
+def _highest_entropy(text: Column) -> Column:
 
     def count(character: Column, begin: Column) -> Column:
         inside = F.substring(text, begin, WINDOW)

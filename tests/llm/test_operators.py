@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logloom.llm import benchmark_leaks, language, line_dedup, packed, page_wrappers, personal_data, pivot_search, quality, secrets, signature_tree, tokens
@@ -234,6 +235,24 @@ def test_pages_read_alike_with_small_and_large_host_tables(spark, monkeypatch):
     assert len(small) == 26 and small == sorted(map(str, page_wrappers.main_text(pages).collect()))
 
 
+def test_very_long_candidate_strings(spark):
+    rng = random.Random(8)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    texts = ["ab-" * 100_000, "pathTo/" * 50_000, "12/" * 100_000, "camelCase" * 30_000, "".join(rng.choices(letters, k=300_000))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.spans for r in secrets.find(rows).collect()} == dict.fromkeys(range(4), "") | {4: "random:0:300000"}
+
+
+def test_highest_entropy_of_any_window(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choices("abcdefgh" if i % 2 else "0123456789abcdefXYZ", k=n)) for i, n in enumerate([20, 21, 147, 148, 149, 275, 8211, 8230, 9000])]
+    texts[6] = "a" * 8185 + texts[0]  # the most varied window crosses the stretches
+    for row in spark.createDataFrame([(t,) for t in texts], "t string").select("t", secrets.highest_entropy(F.col("t")).alias("e")).collect():
+        windows = [row.t[i : i + 20] for i in range(len(row.t) - 19)]
+        want = max(-sum(w.count(c) / 20 * np.log2(w.count(c) / 20) for c in set(w)) for w in windows)
+        assert abs(row.e - want) < 1e-9
+
+
 def test_encoding_equals_the_tokenizer(docs, texts):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(file)
