@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import hashlib
 import os
 
-from logloom.operators import console, delivery, history, parsing, reports, stats, thresholds, timeline
+from logloom.operators import connections, console, delivery, history, parsing, reports, stats, thresholds, timeline
 from logloom.plans import collector, producer
 from logloom.plans.ordered import time_splits
 from logloom.session import job_dir
@@ -324,6 +324,23 @@ def frame_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _frame_lines(read_table(spark, tables_dir, "byte_chunks")).select("source", "line_no", "line", "line_bytes")
 
 
+def connection_losses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each producer connection lost to the pending-buffer limit or an unfinished last line."""
+    return connections.connection_losses(read_table(spark, tables_dir, "byte_chunks"))
+
+
+def rebuild_multiline_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages with the lines that continue them; lines that belong to none are written apart."""
+    messages, aside = connections.rebuild_messages(_frame_lines(read_table(spark, tables_dir, "byte_chunks")))
+    replace_table(aside, os.path.join(_out(spark, "rebuild_multiline_messages", tables_dir), "aside"))
+    return messages
+
+
+def console_to_collector(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Console text, logged with the current time, as the collector counts it per session."""
+    return producer.console_to_collector(_console(spark, tables_dir), _out(spark, "console_to_collector", tables_dir))
+
+
 def timeout_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.timeout_reports(_counted(spark, tables_dir), n=10, timeout_s=600, splits=_splits(spark, tables_dir))
 

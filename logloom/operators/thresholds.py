@@ -61,8 +61,14 @@ def admit(logs: DataFrame, min_level: str = "DEBUG") -> DataFrame:
     return norm.withColumn("outcome", outcome(F.col("rank"), F.lit(threshold), F.col("message")))
 
 
-def format_lines(logs: DataFrame, time: str = "ts") -> DataFrame:
-    """``[yyyy-MM-dd HH:mm:ss.SSS] [LEVEL] message`` for rows with a valid level, time and message."""
+def format_lines(logs: DataFrame, time: str | None = "ts") -> DataFrame:
+    """``[yyyy-MM-dd HH:mm:ss.SSS] [LEVEL] message`` for rows with a valid level, time and message.
+
+    Without a time column (``time=None``) all lines carry the time at which they are written,
+    which is also added as ``ts``; write the result once, as each evaluation reads the clock anew.
+    """
+    if time is None:
+        logs, time = logs.withColumn("ts", F.date_trunc("millisecond", F.current_timestamp())), "ts"
     return (
         _normalized(logs)
         .filter(F.col(time).isNotNull() & F.col("message").isNotNull())

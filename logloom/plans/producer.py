@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from logloom.functions.levels import canonical_level, rank_of, rank_value
 from logloom.functions.lines import formatted_line
-from logloom.operators import console, thresholds
-from logloom.sources.files import append_table, append_text
+from logloom.functions.stats import finish_columns, partial_aggs
+from logloom.operators import console, parsing, thresholds
+from logloom.sources.files import append_table, append_text, replace_table
 
 
 def console_records(console_lines: DataFrame, min_level: str = "DEBUG", cut_at_exit: bool = True) -> DataFrame:
@@ -43,6 +44,25 @@ def produce_console_logs(console_lines: DataFrame, out_dir: str, min_level: str
     return out
 
 
+def console_to_collector(console_lines: DataFrame, out_dir: str, min_level: str = "DEBUG") -> DataFrame:
+    """From console text to the collector's statistics of each session, through a written log.
+
+    The lines carry the time at which they are written to ``out_dir/log``; the
+    collector reads them back from there. A message with an LF arrives as
+    several lines, each judged alone, and oversized and malformed lines go to
+    ``out_dir/rejects``. ``last_ts`` is the latest time written on a counted line.
+    """
+    records = console_records(console_lines, min_level).filter(F.col("message") != "")
+    log = os.path.join(out_dir, "log")
+    stamped = thresholds.format_lines(records, time=None).select("source", "seq", F.col("ts").alias("stamped_ts"), "line")
+    replace_table(stamped, log)
+    written = console_lines.sparkSession.read.schema(stamped.schema).parquet(log)
+    received = written.withColumn("line", F.explode(F.split("line", "\n", -1)))
+    replace_table(parsing.quarantine(received), os.path.join(out_dir, "rejects"))
+    totals = parsing.counted_lines(received).groupBy("source").agg(*partial_aggs(), F.max("stamped_ts").alias("last_ts"))
+    return totals.select("source", *finish_columns(), "last_ts")
+
+
 def write_log(logs: DataFrame, path: str, min_level: str = "DEBUG") -> DataFrame:
     """Append the formatted lines of admitted messages to a text folder; return them."""
     if path is None or str(path).strip() == "":
@@ -61,17 +81,30 @@ def deliver_app_logs(logs: DataFrame, changes: DataFrame, out_dir: str, initial:
     """
     if out_dir is None or str(out_dir).strip() == "":
         raise ValueError("an output path is required")
-    labelled = thresholds.admit_with_changes(logs, changes, initial).filter(F.col("outcome") != "bad_level")
+    labelled = _labelled(logs, changes, initial)
     append_table(
         labelled.filter(F.col("outcome").isin("filtered", "invalid"))
         .groupBy("source", "outcome")
         .agg(F.count(F.lit(1)).alias("rows")),
         os.path.join(out_dir, "outcomes"),
     )
+    out = _accepted_lines(labelled)
+    append_text(out, os.path.join(out_dir, "log"))
+    return out
+
+
+def _labelled(logs: DataFrame, changes: DataFrame, initial: str) -> DataFrame:
+    return thresholds.admit_with_changes(logs, changes, initial).filter(F.col("outcome") != "bad_level")
+
+
+def _accepted_lines(labelled: DataFrame) -> DataFrame:
     accepted = labelled.filter((F.col("outcome") == "accepted") & F.col("ts").isNotNull())
-    out = accepted.select(
+    return accepted.select(
         "source", "seq", F.col("level_name").alias("level"),
         formatted_line("ts", "level_name", "message").alias("line"),
     )
-    append_text(out, os.path.join(out_dir, "log"))
-    return out
+
+
+def deliverable_lines(logs: DataFrame, changes: DataFrame, initial: str = "DEBUG") -> DataFrame:
+    """The formatted lines of the messages that pass their source's changing threshold."""
+    return _accepted_lines(_labelled(logs, changes, initial))

@@ -42,6 +42,8 @@ def socket_connector(host: str, port: int, timeout_s: float = DEFAULT_TIMEOUT_S)
     """A picklable factory of TCP connections for ``forward_lines``."""
     if not host or not (0 < int(port) < 65536):
         raise ValueError("a host and a port in 1..65535 are required")
+    if timeout_s < 1:
+        raise ValueError("the send timeout must be at least one second")
 
     def connect():
         return SocketConnection(host, port, timeout_s)
@@ -93,12 +95,21 @@ def _sink_partition(rows, sink_factory, col):
         sink.close()
 
 
-def write_custom(lines: DataFrame, sink_factory: Callable, col: str = "line") -> None:
-    """Deliver lines to a user-defined sink; refuse a missing factory or an unopened sink."""
+def require_sink(sink_factory: Callable) -> None:
+    """Refuse a missing factory, a missing sink, and one that does not open."""
     if sink_factory is None:
         raise ValueError("a sink factory is required")
-    probe = sink_factory()
-    if probe is None:
+    sink = sink_factory()
+    if sink is None:
         raise ValueError("the sink factory returned no sink")
+    sink.open()
+    if not sink.is_open():
+        raise ValueError("the sink did not open")
+    sink.close()
+
+
+def write_custom(lines: DataFrame, sink_factory: Callable, col: str = "line") -> None:
+    """Deliver lines to a user-defined sink; refuse a missing factory or an unopened sink."""
+    require_sink(sink_factory)
     rows = lines.select(col).filter(F.col(col).isNotNull())
     rows.foreachPartition(lambda it: _sink_partition(it, sink_factory, col))

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from logloom.functions.lines import formatted_line
 from logloom.operators import thresholds
-from logloom.plans.producer import console_records
+from logloom.plans.producer import console_records, deliverable_lines
+from logloom.sources.delivery import forward_lines, require_sink, write_custom
 from logloom.sources.frames import decoded_line, frame_pieces, tail_chunks
 from logloom.streaming import state
 
@@ -75,6 +76,38 @@ def stream_apply_level_changes(app_logs: DataFrame, changes_path: str, out_dir:
     return _start(writer, f"{out_dir}/_checkpoint", available_now)
 
 
+DELIVERED_SCHEMA = StructType(
+    [StructField("source", StringType()), StructField("seq", LongType()), StructField("level", StringType()), StructField("line", StringType())]
+)
+
+
+def stream_deliver_app_logs(app_logs: DataFrame, changes: DataFrame, out_dir: str, *, connect=None, sink_factory=None,
+                            initial: str = "DEBUG", available_now: bool = True):
+    """The logging library on a live stream: filter, format and deliver messages to a receiver outside.
+
+    Give either ``connect`` (``sources.delivery.socket_connector``, or any
+    factory of connections) or ``sink_factory`` (a user's own sink). A batch
+    is recorded in ``out_dir/rows`` once all its lines are delivered. If the job
+    fails before that, the batch is delivered again after the restart, so no
+    line is lost and only a failure makes the receiver see one twice.
+    """
+    if (connect is None) == (sink_factory is None):
+        raise ValueError("either a connection factory or a sink factory is required")
+    if sink_factory is not None:
+        require_sink(sink_factory)
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        lines = deliverable_lines(batch, changes, initial).persist()
+        if connect is not None:
+            forward_lines(lines, connect)
+        else:
+            write_custom(lines, sink_factory)
+        state.write_version(lines, f"{out_dir}/rows", batch_id)
+        lines.unpersist()
+
+    return _start(app_logs.writeStream.foreachBatch(deliver), f"{out_dir}/_checkpoint", available_now)
+
+
 TAIL_SCHEMA = StructType(
     [StructField("source", StringType()), StructField("_text", StringType()), StructField("arrival_ts", TimestampType())]
 )
@@ -91,7 +124,7 @@ def framed_batch(chunks: DataFrame, batch_id: int, out_dir: str) -> None:
     spark = chunks.sparkSession
     tails = state.previous(spark, f"{out_dir}/state/tails", batch_id, TAIL_SCHEMA)
     lines, new_tails = frame_pieces(chunks.unionByName(tail_chunks(tails)))
-    out = lines.filter(F.length("_text") > 0).select("source", "arrival_ts", decoded_line("_text").alias("line"))
+    out = lines.select("source", "arrival_ts", decoded_line("_text").alias("line"))
     state.write_version(out, f"{out_dir}/framed", batch_id)
     # a source without new chunks keeps its old tail
     kept = tails.join(new_tails.select("source"), "source", "left_anti")
