@@ -11,11 +11,11 @@ texts in unknown languages behave.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,7 @@ LOSS_WEIGHT = 30
 #: The prediction for a text that is NULL or has no letter.
 UNDETERMINED = "und"
 
-_WORDS = re.compile(r"[^\W\d_]+")
+_WORDS = regex.compile(r"\p{L}+")
 # short matches are common between related words
 _SETTINGS = {"min_match": 3, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
 

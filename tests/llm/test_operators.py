@@ -235,6 +235,11 @@ def test_pages_read_alike_with_small_and_large_host_tables(spark, monkeypatch):
     assert len(small) == 26 and small == sorted(map(str, page_wrappers.main_text(pages).collect()))
 
 
+def test_numbers_and_signs_are_no_letters():
+    assert language.distinct_words("\u00bd \u00b2 12 \u2167 -_ !").strip() == ""
+    assert language.distinct_words("Ab2c \u00c9t\u00e9 ab").split() == ["ab", "c", "\u00e9t\u00e9"]
+
+
 def test_very_long_candidate_strings(spark):
     rng = random.Random(8)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
