@@ -250,8 +250,10 @@ def changed_snapshots(snapshots: DataFrame, order: str = "as_of", by=(), toleran
 def _six_significant(v: Column) -> Column:
     """A non-negative double with 6 significant digits, trailing zeros and point removed.
 
-    Matches C's ``%g`` with precision 6, which rounds exact ties to even: plain notation for exponents -4..5,
-    scientific (``1.5e-05``) otherwise.
+    Matches C's ``%g`` with precision 6: plain notation for exponents -4..5,
+    scientific (``1.5e-05``) otherwise. ``format_number`` rounds the exact value
+    of the double, which few decimal fractions hit: 25.03175 lies just below the
+    tie and gives 25.0317. Exact ties go to the even digit.
     """
     exp0 = F.floor(F.log10(v))
     scale = F.pow(F.lit(10.0), F.lit(5) - exp0)
@@ -262,12 +264,15 @@ def _six_significant(v: Column) -> Column:
         text = num.cast("decimal(38,12)").cast("string")
         return F.regexp_replace(F.regexp_replace(text, "0+$", ""), "\\.$", "")
 
+    digits = F.greatest(F.lit(5) - exp0, F.lit(0)).cast("int")
+    exact = F.replace(F.call_function("format_number", v, digits), F.lit(","), F.lit(""))
+    exact = F.regexp_replace(F.regexp_replace(exact, "(\\.[0-9]*?)0+$", "$1"), "\\.$", "")
     mantissa = plain(F.round(rounded / F.pow(F.lit(10.0), exp) * 100000) / 100000)
     sign = F.when(exp < 0, F.lit("-")).otherwise(F.lit("+"))
     exponent = F.concat(sign, F.lpad(F.abs(exp).cast("bigint").cast("string"), 2, "0"))
     return (
         F.when(v.isNull() | (v == 0), F.lit("0"))
-        .when((exp >= -4) & (exp < 6), plain(rounded))
+        .when((exp >= -4) & (exp < 6), exact)
         .otherwise(F.concat(mantissa, F.lit("e"), exponent))
     )
 

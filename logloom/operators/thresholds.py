@@ -96,37 +96,31 @@ def threshold_ranges(changes: DataFrame) -> DataFrame:
     )
 
 
-def _binned_ranges(ranges: DataFrame, seq_bin: int) -> DataFrame:
-    """List each range under every seq bin it overlaps (the last range up to the source's last bin)."""
-    lo = F.floor(F.col("from_seq") / seq_bin)
-    hi = F.floor((F.coalesce(F.col("to_seq"), F.col("_max_seq") + 1) - 1) / seq_bin)
-    return ranges.withColumn("_bin", F.explode(F.sequence(lo, F.greatest(lo, hi))))
-
-
 def with_thresholds(logs: DataFrame, changes: DataFrame, initial: str = "DEBUG", seq_bin: int = SEQ_BIN) -> DataFrame:
-    """Add ``threshold`` (canonical name) in force for each row's source and seq."""
+    """Add ``threshold`` (canonical name) in force for each row's source and seq.
+
+    Messages are joined by bins of ``seq``, so a hot source spreads over many.
+    Only bins that hold messages get ranges: one that goes on from the latest
+    change before the bin, and one for each change within it. Gaps in ``seq``
+    cost nothing, however wide they are.
+    """
     initial = canonical_level(initial)
-    ranges = threshold_ranges(changes)
-    # open-ended last ranges reach only as far as the messages of their source
-    last_seq = logs.groupBy("source").agg(F.max("seq").alias("_max_seq"))
-    bounded = ranges.join(last_seq, "source", "left").filter(
-        F.col("_max_seq").isNotNull() & (F.col("from_seq") <= F.col("_max_seq"))
-    )
-    binned = _binned_ranges(bounded, seq_bin).select(
-        F.col("source").alias("_r_source"), "_bin", "from_seq", "to_seq", F.col("threshold").alias("_r_threshold")
-    )
     rows = logs.withColumn("_bin", F.floor(F.col("seq") / seq_bin))
-    cond = (
-        (rows["source"] == binned["_r_source"])
-        & (rows["_bin"] == binned["_bin"])
-        & (rows["seq"] >= binned["from_seq"])
-        & (binned["to_seq"].isNull() | (rows["seq"] < binned["to_seq"]))
-    )
-    joined = rows.join(binned, cond, "left")
-    return joined.select(
-        *[rows[c] for c in logs.columns],
-        F.coalesce(F.col("_r_threshold"), F.lit(initial)).alias("threshold"),
+    bins = rows.select("source", (F.col("_bin") * seq_bin).cast("long").alias("from_seq"), F.lit(None).cast("string").alias("threshold")).distinct()
+    points = threshold_ranges(changes).select("source", "from_seq", "threshold").unionByName(bins)
+    # a change at the very start of a bin takes the place of the bin's own point
+    points = points.groupBy("source", "from_seq").agg(F.max("threshold").alias("threshold"))
+    by_source = Window.partitionBy("source").orderBy("from_seq")
+    ranges = points.select(
+        F.col("source").alias("_r_source"),
+        F.floor(F.col("from_seq") / seq_bin).alias("_r_bin"),
+        "from_seq",
+        F.lead("from_seq").over(by_source).alias("to_seq"),
+        F.last("threshold", ignorenulls=True).over(by_source).alias("_r_threshold"),
     )
+    inside = (F.col("seq") >= F.col("from_seq")) & (F.col("to_seq").isNull() | (F.col("seq") < F.col("to_seq")))
+    joined = rows.join(ranges, (rows["source"] == ranges["_r_source"]) & (rows["_bin"] == ranges["_r_bin"]) & inside, "left")
+    return joined.select(*[rows[c] for c in logs.columns], F.coalesce(F.col("_r_threshold"), F.lit(initial)).alias("threshold"))
 
 
 def apply_level_changes(logs: DataFrame, changes: DataFrame, initial: str = "DEBUG") -> DataFrame:

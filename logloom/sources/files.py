@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logloom.plans.ordered import running
-
 
 def read_lines(spark: SparkSession, paths) -> DataFrame:
     """Scan text files into ``source`` (the file path), ``line_no`` and ``line``.
 
     Lines split on LF only: a CR stays in the line, an unterminated last line
     is kept and a trailing LF adds no empty line. The text source has no line
-    numbers, so each row records its file split and its place in the scan;
-    line numbers are then a blocked running count per file over splits, which
-    stays parallel even for one very large file.
+    numbers, so one scan counts the lines of every file split, and a second one
+    adds to each line's place in its split the lines of the splits before it.
+    Only the counts are shuffled, never a line.
     """
     raw = spark.read.option("lineSep", "\n").text(paths)
     scanned = raw.select(
@@ -24,8 +22,12 @@ def read_lines(spark: SparkSession, paths) -> DataFrame:
         F.monotonically_increasing_id().alias("_row"),
         F.col("value").alias("line"),
     )
-    numbered = running(scanned, ["source"], "_split", ["_row"], {"line_no": ("sum", F.lit(1))})
-    return numbered.select("source", F.col("line_no").cast("bigint").alias("line_no"), "line")
+    splits = scanned.groupBy("source", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = F.sum("_lines").over(Window.partitionBy("source").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
+    shifts = splits.select("source", "_split", (F.coalesce(before, F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    # one row for each file split, far fewer than the lines themselves
+    placed = scanned.join(F.broadcast(shifts), ["source", "_split"])
+    return placed.select("source", (F.col("_row") + F.col("_shift")).cast("bigint").alias("line_no"), "line")
 
 
 def _require_path(path: str) -> str:

@@ -76,6 +76,16 @@ def test_thresholds_small_seq_bins(spark, odd):
     assert_same(got, rel.fetchall(), rel.columns)
 
 
+def test_thresholds_across_wide_gaps(spark):
+    seqs = [-(10**15), 0, 5, 7, 10**15, 10**15 + 1, 3 * 10**15]
+    logs = spark.createDataFrame([(source, seq) for source in "ab" for seq in seqs], "source string, seq long")
+    rows = [(1, "a", 5, "ERROR"), (2, "a", 10**15 + 1, "info"), (3, "a", 4, "loud"), (4, "a", 2 * 10**15, "WARNING"), (5, "c", 0, "ERROR")]
+    changes = spark.createDataFrame(rows, "change_id long, source string, seq long, min_level string")
+    found = {(r.source, r.seq): r.threshold for r in thresholds.with_thresholds(logs, changes).collect()}
+    want = ["DEBUG", "DEBUG", "ERROR", "ERROR", "ERROR", "INFO", "WARNING"]
+    assert found == {("a", seq): level for seq, level in zip(seqs, want)} | {("b", seq): "DEBUG" for seq in seqs}
+
+
 @pytest.mark.parametrize("by", [(), ("source",)])
 def test_timeout_reports_match_brute_force(spark, odd, small_splits, by):
     counted = _counted(spark, odd)

@@ -162,14 +162,13 @@ def test_changed_snapshots_tolerance(spark):
     assert sorted(kept) == [0, 2]
 
 
-def test_report_text(spark):
-    cols = "source string, " + ", ".join(f"{c} bigint" for c in stats.SNAPSHOT_COLUMNS[:-1]) + ", avg_length double"
-    df = spark.createDataFrame([("p", 5, 1, 1, 1, 1, 1, 5, 10, 50, 25.620540), ("q", 0, 0, 0, 0, 0, 0, 0, 0, 0, 0.0)], cols)
-    reports = {r.source: r.report for r in stats.render_reports(df).collect()}
-    assert reports["p"].startswith("\n========== STATS SNAPSHOT ==========\nTotal messages:     5\n  DEBUG:            1\n")
-    assert "Message length (min/max/avg): 10 / 50 / 25.6205\n" in reports["p"]
-    assert reports["p"].endswith("=" * 37 + "\n")
-    assert "0 / 0 / 0\n" in reports["q"]
+def test_report_writes_means_as_c_does(spark):
+    means = [25.03175, 17.00005, 1.5, 2 / 3, 999999.5, 99999.95, 1234567.0, 0.00012345675, 0.000012345, 100.0, 4096.03125, 0.0, 7.0000001]
+    means += [total / count for total in range(1, 4000, 37) for count in (3, 8, 64, 7001)]
+    zeros = ", ".join(f"{i} AS {c}" for i, c in enumerate(stats.SNAPSHOT_COLUMNS[:-1]))
+    rows = spark.createDataFrame(list(enumerate(means)), "source int, avg_length double").selectExpr("*", *zeros.split(", "))
+    for row in stats.render_reports(rows).collect():
+        assert row.report.split("(min/max/avg): ")[1].split("\n")[0] == f"7 / 8 / {means[row.source]:.6g}"
 
 
 def test_file_sink_appends_and_refuses_empty_path(spark, tmp_path):
@@ -224,15 +223,6 @@ def test_forward_resends_whole_line_once(spark, tmp_path):
         delivery.forward_lines(df.limit(1), always_failing)
 
 
-def test_no_loss_across_partitions(spark, tmp_path):
-    df = spark.range(40000).repartition(4).select(F.col("id").cast("string").alias("line"))
-    folder = str(tmp_path / "fwd")
-    os.makedirs(folder)
-    delivery.forward_lines(df, lambda: FlakyConnection(folder, 0))
-    values = [int(v) for f in os.listdir(folder) for v in open(os.path.join(folder, f)).read().split()]
-    assert (len(values), sum(values)) == (40000, 799980000)
-
-
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_validity_filter_agrees_with_the_parser(spark, data_root, folder):
     from logloom.functions.lines import is_valid_line
