@@ -69,7 +69,8 @@ class Tree:
         self.root = self._grown(sample, leaves)
 
     def _grown(self, sample: np.ndarray, leaves: float) -> Node | int:
-        points = _split_points(sample, BRANCHES) if leaves > 1 and len(sample) >= 2 * BRANCHES else []
+        # no more branches than leaves are wanted, as every query may have to visit them all
+        points = _split_points(sample, min(BRANCHES, round(leaves))) if len(sample) >= 2 * BRANCHES else []
         if len(points) < 2:
             self.leaves += 1
             return self.leaves - 1
