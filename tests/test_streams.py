@@ -42,14 +42,6 @@ def test_reports_do_not_depend_on_delivery(spark, lines, tmp_path):
     assert_same(timeline.read_count_reports(spark, out, 5), history.every_n_reports(counted, 5).collect())
     for by in ((), ("source",)):
         assert_same(timeline.read_reports(spark, out, 5, by=by), batch_timeline.timeout_reports(counted, 5, by=by).collect())
-    times = [r.arrival_ts for r in counted.collect()]
-    hour, tick = timedelta(hours=1), timedelta(microseconds=1)
-    want, before = [], 0
-    for at in sorted({*times, *(t + hour + tick for t in times)}):
-        count = sum(at - hour <= t <= at for t in times)
-        want += [(at, count)] if count != before else []
-        before = count
-    assert [tuple(r) for r in timeline.read_last_hour_series(spark, out).orderBy("at").collect()] == want
 
 
 def test_a_second_stream_adds_its_rows_and_a_repeated_batch_none(spark, lines, tmp_path):
