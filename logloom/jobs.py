@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import hashlib
 import os
 
-from logloom.operators import connections, console, delivery, history, parsing, reports, stats, thresholds, timeline
+from logloom.operators import connections, console, context, delivery, history, parsing, reports, stats, thresholds, timeline
 from logloom.plans import collector, producer
 from logloom.plans.ordered import time_splits
 from logloom.session import job_dir
@@ -227,6 +227,11 @@ def threshold_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return thresholds.threshold_ranges(_changes(spark, tables_dir))
 
 
+def plan_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lowest threshold of each logger that keeps its daily log within the size budget."""
+    return thresholds.plan_thresholds(_app_logs(spark, tables_dir), _changes(spark, tables_dir))
+
+
 def filter_by_producer_default(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = thresholds.filter_by_producer_default(_app_logs(spark, tables_dir), read_table(spark, tables_dir, "producers"))
     return out.select("source", "seq", "level", "threshold")
@@ -314,6 +319,11 @@ def archive_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collector.archive_raw(_lines(spark, tables_dir), path)
 
 
+def error_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every error with the lines that its producer logged around it."""
+    return context.error_context(_lines(spark, tables_dir))
+
+
 def dedupe_received_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(_out(spark, "dedupe_received_lines", tables_dir), "deduped")
     replace_table(delivery.dedupe_received_lines(_lines(spark, tables_dir)), path)

@@ -115,3 +115,14 @@ UNREGISTERED_SOURCES_SQL = """
 SELECT source, CAST(count(*) AS BIGINT) AS rows, max(arrival_ts) AS last_arrival_ts
 FROM received_lines WHERE source NOT IN (SELECT source FROM producers) GROUP BY source
 """
+
+ERROR_CONTEXT_SQL = WITH_COUNTED + """,
+once AS (SELECT source, seq, any_value(arrival_ts) AS arrival_ts, any_value(line) AS line,
+                coalesce(bool_or(reject_reason IS NULL AND line_bytes <= 65536 AND rank >= 3), false) AS is_error
+         FROM parsed GROUP BY source, seq),
+near AS (SELECT *, row_number() OVER (PARTITION BY source ORDER BY seq) AS n,
+                bool_or(is_error) OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS kept
+         FROM once),
+grouped AS (SELECT *, n - row_number() OVER (PARTITION BY source ORDER BY seq) AS g FROM near WHERE kept)
+SELECT source, min(seq) OVER (PARTITION BY source, g) AS block_seq, seq, arrival_ts, is_error, line FROM grouped
+"""

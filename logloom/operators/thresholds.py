@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions.levels import LEVEL_NAMES, canonical_level, level_name, rank_of, rank_value
-from logloom.functions.lines import formatted_line
+from logloom.functions.lines import byte_length, formatted_line
 
 SEQ_BIN = 65_536
 
@@ -154,3 +154,34 @@ def level_outcome_counts(logs: DataFrame, changes: DataFrame, initial: str = "DE
         .groupBy("source", "outcome")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def plan_thresholds(logs: DataFrame, changes: DataFrame, budget: int = 5_000, initial: str = "DEBUG") -> DataFrame:
+    """Per source, the lowest threshold at which no UTC day's log exceeds ``budget`` bytes.
+
+    Sizes are those of the written lines, each with its LF. Where even UNKNOWN
+    writes too much, it is the plan all the same and ``fits`` is false.
+    ``current_bytes`` is what the source writes under its changing thresholds.
+    """
+    lines = format_lines(logs.where("message != ''")).select(
+        "source", "seq", "rank", F.to_date("ts").alias("day"), (byte_length("line") + 1).alias("size")
+    )
+    size, rank = F.col("size"), F.col("rank")
+    # one running total per threshold: a day's lines are added up before the shuffle
+    written = {name: F.sum(F.when(rank >= k, size).otherwise(0)) for k, name in enumerate(LEVEL_NAMES)}
+    written["current"] = F.sum(F.when(rank >= rank_of("threshold"), size).otherwise(0))
+    days = with_thresholds(lines, changes, initial).groupBy("source", "day").agg(*[v.alias(name) for name, v in written.items()])
+    totals = days.groupBy("source").agg(
+        *[F.struct(F.max(name).alias("busiest"), F.sum(name).alias("total")).alias(name) for name in LEVEL_NAMES],
+        F.sum("current").alias("current_bytes"),
+    )
+    plans = F.array(*[F.struct(F.lit(name).alias("level"), (F.col(name)["busiest"] <= int(budget)).alias("fits"), F.col(name).alias("bytes")) for name in LEVEL_NAMES])
+    plan = F.coalesce(F.get(F.filter(plans, lambda p: p["fits"]), F.lit(0)), F.element_at(plans, -1))
+    return totals.withColumn("_plan", plan).select(
+        "source",
+        F.col("_plan.level").alias("min_level"),
+        F.col("_plan.fits").alias("fits"),
+        F.col("_plan.bytes.total").alias("planned_bytes"),
+        F.col("_plan.bytes.busiest").alias("busiest_day_bytes"),
+        "current_bytes",
+    )

@@ -73,3 +73,16 @@ DELIVER_APP_LOGS_SQL = "WITH " + NORMALIZED_CTE + f"""
 SELECT source, seq, level_name AS level, {_LINE} AS line FROM labelled
 WHERE outcome = 'accepted' AND ts IS NOT NULL
 """
+
+PLAN_THRESHOLDS_SQL = "WITH " + NORMALIZED_CTE + f""",
+l AS (SELECT source, CAST(timezone('UTC', ts) AS DATE) AS day, rank, outcome, strlen({_LINE}) + 1 AS size
+      FROM labelled WHERE rank IS NOT NULL AND ts IS NOT NULL AND message <> ''),
+days AS (SELECT source, day, k, coalesce(sum(size) FILTER (WHERE rank >= k), 0) AS bytes
+         FROM l, range(5) t(k) GROUP BY ALL),
+plans AS (SELECT source, k, max(bytes) AS busiest, sum(bytes) AS total FROM days GROUP BY ALL),
+chosen AS (SELECT source, coalesce(min(k) FILTER (WHERE busiest <= 5000), 4) AS k FROM plans GROUP BY source)
+SELECT source, ['DEBUG', 'INFO', 'WARNING', 'ERROR', 'UNKNOWN'][k + 1] AS min_level, busiest <= 5000 AS fits,
+       CAST(total AS BIGINT) AS planned_bytes, CAST(busiest AS BIGINT) AS busiest_day_bytes,
+       CAST((SELECT coalesce(sum(size), 0) FROM l WHERE l.source = plans.source AND outcome = 'accepted') AS BIGINT) AS current_bytes
+FROM plans JOIN chosen USING (source, k)
+"""
