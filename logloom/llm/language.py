@@ -101,9 +101,12 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     # one hash decides which texts are sampled, so repeated runs learn the same
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) / float(1 << 40)
     sample = known.join(F.broadcast(counts), "lang").where(place * F.col("count") < SAMPLE_TEXTS)
-    rows = sample.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct().collect()
+    # a long text gives a part from anywhere in it
+    begin = F.pmod(F.xxhash64(F.lit("part"), "text"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)
+    part = F.substring("text", (begin + 1).cast("int"), F.lit(SAMPLE_CHARS))
+    rows = sample.select("lang", place.alias("place"), part.alias("text")).distinct().collect()
     texts: dict[str, list[str]] = {row.lang: [] for row in rows}
-    for row in sorted(rows, key=lambda r: (r.lang, r.text)):
+    for row in sorted(rows, key=lambda r: (r.lang, r.place, r.text)):
         texts[row.lang].append(row.text)
     # commoner languages first: they win when a short text compresses equally well
     order = [row.lang for row in counts.orderBy(F.desc("count"), "lang").collect()]
