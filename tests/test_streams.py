@@ -12,6 +12,7 @@ from logloom.plans.collector import set_oversized_aside
 from logloom.schemas import RECEIVED_LINES
 from logloom.sources.tables import require_schema, stream_table
 from logloom.streaming import stats, timeline
+from tests.brute import _us, report_timeline
 from tests.compare import assert_same
 
 START = datetime(2026, 3, 2)
@@ -36,12 +37,55 @@ def deliver(lines, folder, cuts, job):
         job(stream_table(lines.sparkSession, f"{folder}/in", "received_lines"), f"{folder}/out")
 
 
-def test_reports_do_not_depend_on_delivery(spark, lines, tmp_path):
-    deliver(lines, str(tmp_path), ["seq >= 50", "source = 'b' AND seq < 50", "source = 'a' AND seq < 50"], timeline.keep_counted_lines)
+@pytest.mark.parametrize("by", [(), ("source",)])
+def test_reports_do_not_depend_on_delivery(spark, lines, tmp_path, by):
+    def job(stream, out):
+        timeline.stream_reports(stream, out, n=5, by=by)
+
+    deliver(lines, str(tmp_path), ["seq >= 50", "source = 'b' AND seq < 50", "source = 'a' AND seq < 50"], job)
+    out = f"{tmp_path}/out"
+    rows = [(_us(r.arrival_ts), r.source, r.seq, r.rank, r.message_length) for r in counted_lines(lines).collect()]
+    start = min(r[0] for r in rows)
+    collectors = [((s,), [r for r in rows if r[1] == s]) for s in "ab"] if by else [((), rows)]
+    want = [(*key, *report) for key, mine in collectors for report in report_timeline(mine, 5, 600_000_000, start)]
+    times = F.unix_micros("report_ts").alias("report_us")
+    got = timeline.read_reports(spark, out, by)
+    assert_same(got.select(*by, times, *got.columns[len(by) + 1:]), want)
+    assert_same(timeline.read_count_reports(spark, out, by), history.every_n_reports(counted_lines(lines), 5, by=by).collect())
+
+
+def test_lines_in_order_carry_the_timeline_on(spark, lines, tmp_path):
+    """Each batch reads and writes the last hours only, and a repeated batch changes nothing."""
     out, counted = f"{tmp_path}/out", counted_lines(lines)
-    assert_same(timeline.read_count_reports(spark, out, 5), history.every_n_reports(counted, 5).collect())
-    for by in ((), ("source",)):
-        assert_same(timeline.read_reports(spark, out, 5, by=by), batch_timeline.timeout_reports(counted, 5, by=by).collect())
+    deliver(lines, str(tmp_path), ["seq < 25", "seq BETWEEN 25 AND 49"], lambda s, o: timeline.stream_reports(s, o, n=7))
+    early = f"report_ts < '{START + timedelta(hours=3)}'"
+    files = {r.f for r in spark.read.parquet(f"{out}/reports").where(early).select(F.input_file_name().alias("f")).collect()}
+    deliver(lines, str(tmp_path), ["seq >= 50"], lambda s, o: timeline.stream_reports(s, o, n=7))
+    want = batch_timeline.timeout_reports(counted, 7).collect()
+    assert_same(timeline.read_reports(spark, out), want)
+    assert files == {r.f for r in spark.read.parquet(f"{out}/reports").where(early).select(F.input_file_name().alias("f")).collect()}
+    last = counted.where("seq >= 50").select(*timeline.KEPT.fieldNames())
+    timeline.carry_on(last, 2, out, 7, 600)
+    assert_same(timeline.read_reports(spark, out), want)
+
+
+def test_timeouts_come_due_while_no_lines_come(spark, tmp_path):
+    at = datetime(2026, 3, 2, 12)
+    rows = [("a", i, at + timedelta(minutes=i), "[x] [INFO] hello") for i in range(3)]
+    lines = spark.createDataFrame(rows, RECEIVED_LINES)
+    deliver(lines, str(tmp_path), ["true"], timeline.stream_reports)
+    out = f"{tmp_path}/out"
+
+    def seen(minutes):
+        as_of = at + timedelta(minutes=minutes)
+        reports = timeline.read_reports(spark, out, as_of=as_of).orderBy("report_ts").collect()
+        now = timeline.read_snapshots(spark, out, as_of=as_of).first()
+        return [(r.total_count, r.last_hour_count) for r in reports], (now.total_count, now.last_hour_count)
+
+    assert seen(9) == ([], (3, 3))
+    assert seen(10) == ([(3, 3)], (3, 3))
+    assert seen(61) == ([(3, 3), (3, 2)], (3, 2))
+    assert seen(200) == ([(3, 3), (3, 2), (3, 0)], (3, 0))
 
 
 def test_a_second_stream_adds_its_rows_and_a_repeated_batch_none(spark, lines, tmp_path):
