@@ -40,7 +40,7 @@ def deliver(lines, folder, cuts, job):
 @pytest.mark.parametrize("by", [(), ("source",)])
 def test_reports_do_not_depend_on_delivery(spark, lines, tmp_path, by):
     def job(stream, out):
-        timeline.stream_reports(stream, out, n=5, by=by)
+        timeline.stream_reports(stream, out, n=5, by=by, part_hours=6 if by else 1)
 
     deliver(lines, str(tmp_path), ["seq >= 50", "source = 'b' AND seq < 50", "source = 'a' AND seq < 50"], job)
     out = f"{tmp_path}/out"
