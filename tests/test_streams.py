@@ -88,6 +88,14 @@ def test_timeouts_come_due_while_no_lines_come(spark, tmp_path):
     assert seen(200) == ([(3, 3), (3, 2), (3, 0)], (3, 0))
 
 
+def test_no_valid_lines_give_no_reports(spark, tmp_path):
+    lines = spark.createDataFrame([("a", 1, START, "no level"), ("a", 2, START, None)], RECEIVED_LINES)
+    deliver(lines, str(tmp_path), ["true"], timeline.stream_reports)
+    out = f"{tmp_path}/out"
+    assert timeline.read_reports(spark, out).count() == timeline.read_count_reports(spark, out).count() == 0
+    assert set(timeline.read_snapshots(spark, out).first()) == {0}
+
+
 def test_a_second_stream_adds_its_rows_and_a_repeated_batch_none(spark, lines, tmp_path):
     deliver(lines, str(tmp_path), ["seq < 40", "seq >= 40"], stats.upsert_stream)
     table = f"{tmp_path}/out"
