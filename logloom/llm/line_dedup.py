@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.llm.components import saved, small_or_shuffled, with_computed
+from logloom.session import drop_spent_files
 
 #: Lines with fewer words only count as copies when all words agree; one changed word changes too much of them.
 MIN_WORDS = 6
@@ -98,8 +99,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     close = halves.join(shared, "half", "left_semi").select("hash").distinct()
     close = saved(distinct.join(close, "hash", "left_semi").select("hash", "at.doc", "at.line"))
     # only lines with a possible partner are read again
+    drop_spent_files(docs.sparkSession)
     texts = saved(lines.join(small_or_shuffled(close), ["doc", "line"]).select("hash", at, _words(F.col("text")).alias("words")))
 
+    drop_spent_files(docs.sparkSession)
     variants = saved(_neighbourhood(texts))
     groups = variants.groupBy("place", "key").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
     partner = variants.join(groups, ["place", "key"]).where("first < at").groupBy("hash").agg(F.min("first").alias("first"))
@@ -109,6 +112,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     earliest = distinct.select("hash", "at", "copies").join(near, "hash", "left").where("copies > 1 or first is not null")
     earliest = saved(earliest.select("hash", F.coalesce("first", "at").alias("first")))
+    drop_spent_files(docs.sparkSession)
     found = hashed.select("hash", "at").join(small_or_shuffled(earliest), "hash").where("first < at")
     return found.select(F.col("at.doc").alias(id_col), "at.line", F.col("first.doc").alias(f"first_{id_col}"), F.col("first.line").alias("first_line"))
 
