@@ -1,10 +1,12 @@
-"""Operators of many steps delete the shuffle files of finished steps before they read the texts again."""
+"""Operators of many steps delete the shuffle files of finished steps before they go on."""
 
 import time
+from datetime import datetime, timedelta
 
 import pytest
 
 from logloom.llm import line_dedup, signature_tree
+from logloom.operators import timeline
 
 
 def shuffles_on_disk(spark):
@@ -13,21 +15,37 @@ def shuffles_on_disk(spark):
     return {int(name.split("_")[1]) for name in names if name.startswith("shuffle_") and name.endswith(".data")}
 
 
-@pytest.mark.parametrize("module, operator, last_step", [(signature_tree, "near_duplicates", "components"), (line_dedup, "repeated_lines", "_within_one_edit")])
-def test_files_of_finished_steps_are_deleted(spark, monkeypatch, module, operator, last_step):
-    words = [f"word{i}" for i in range(40)]
-    docs = spark.createDataFrame([(i, " ".join([*words[i % 5 :], f"end{i % 3}"])) for i in range(30)], "doc_id long, text string")
+def watch(spark, monkeypatch, module, step):
+    """Run ``step`` of ``module`` once few new shuffles are on disk, or after a while; returns those left."""
     before = max(shuffles_on_disk(spark), default=-1)
-    step, left = getattr(module, last_step), []
+    function, left = getattr(module, step), []
 
     def watched(*args):
-        until = time.monotonic() + 10
+        until = time.monotonic() + 5
         while True:
             left[:] = [n for n in shuffles_on_disk(spark) if n > before]
-            if len(left) <= 4 or time.monotonic() > until:
-                return step(*args)
+            if not left or time.monotonic() > until:
+                return function(*args)
             time.sleep(0.2)
 
-    monkeypatch.setattr(module, last_step, watched)
+    monkeypatch.setattr(module, step, watched)
+    return left
+
+
+@pytest.mark.parametrize("module, operator, last_step", [(signature_tree, "near_duplicates", "components"), (line_dedup, "repeated_lines", "_within_one_edit")])
+def test_files_of_finished_steps_are_deleted(spark, monkeypatch, module, operator, last_step):
+    words = [f"word{i}" for i in range(40)]
+    docs = spark.createDataFrame([(i, " ".join([*words[i % 5 :], f"end{i % 3}"])) for i in range(30)], "doc_id long, text string")
+    left = watch(spark, monkeypatch, module, last_step)
     assert getattr(module, operator)(docs).count() >= 25
     assert len(left) <= 4, left
+
+
+def test_running_totals_of_a_timeline_leave_no_files(spark, monkeypatch):
+    begin = datetime(2024, 1, 1)
+    rows = [("a", i, begin + timedelta(minutes=i), 1, 10) for i in range(50)]
+    lines = spark.createDataFrame(rows, "source string, seq long, arrival_ts timestamp, rank int, message_length int")
+    left = watch(spark, monkeypatch, timeline, "_multiples")
+    reports = timeline.timeout_reports(lines, 10, None, by=("source",))
+    assert reports.count() == 5
+    assert not left, left
