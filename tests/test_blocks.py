@@ -12,7 +12,7 @@ from logloom.operators.history_sql import (
 )
 from logloom.operators.parsing_sql import ARRIVAL_LATENESS_SQL, PRODUCER_ACTIVITY_SESSIONS_SQL
 from logloom.operators.thresholds_sql import APPLY_LEVEL_CHANGES_SQL
-from logloom.plans.ordered import time_splits
+from logloom.plans.ordered import running, time_splits
 from logloom.sources.tables import read_table
 
 from .brute import _us, report_timeline
@@ -115,3 +115,12 @@ def test_timeout_reports_match_brute_force_on_larger_tables(spark, data_root, n,
     got = timeline.timeout_reports(counted, n=n, timeout_s=timeout_s)
     got = got.select(F.unix_micros("report_ts").alias("report_us"), *got.columns[1:])
     assert_same(got, expected)
+
+
+def test_running_totals_store_no_more_than_their_rows(spark, monkeypatch):
+    rows = spark.range(100).select("id", (F.col("id") % 3).alias("key"), F.floor(F.col("id") / 10).alias("block"))
+    stored, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda frame, *args: stored.append(frame.columns) or checkpoint(frame, *args))
+    found = running(rows, ["key"], "block", ["id"], {"total": ("sum", "id"), "least": ("min", F.col("id") + 1)})
+    assert stored == [["id", "key", "block"]]
+    assert {(r.id, r.total, r.least) for r in found.collect()} == {(i, sum(range(i % 3, i + 1, 3)), i % 3 + 1) for i in range(100)}
