@@ -69,6 +69,15 @@ def test_alerts_in_any_order_of_delivery(spark, lines, tmp_path):
     assert [tuple(r) for r in trailing.read_error_alerts(spark, f"{tmp_path}/out").orderBy("source", "opened_ts").collect()] == want
 
 
+def test_sources_share_the_keys_of_the_state(spark, tmp_path):
+    rows = [(f"source {i}", n, START + n * TICK, "[x] [ERROR] broken") for i in range(200) for n in range(3)]
+    spark.createDataFrame(rows, RECEIVED_LINES).write.parquet(f"{tmp_path}/in")
+    query = trailing.stream_error_alerts(stream_table(spark, f"{tmp_path}/in", "received_lines"), f"{tmp_path}/out", shares=4)
+    assert sum(batch["stateOperators"][0]["numRowsUpdated"] for batch in query.recentProgress if batch["stateOperators"]) == 8
+    found = trailing.read_error_alerts(spark, f"{tmp_path}/out").collect()
+    assert {tuple(r) for r in found} == {(f"source {i}", START + 2 * TICK, START + HOUR + TICK, 3) for i in range(200)} and len(found) == 200
+
+
 def test_an_open_alert_resolves_while_no_rows_come(spark, tmp_path):
     """Errors that are almost an hour old: the alert is open at first and resolved by a timer."""
     now = datetime.now(timezone.utc)
