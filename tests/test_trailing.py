@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,16 @@ def test_alerts_in_any_order_of_delivery(spark, lines, tmp_path):
     assert [tuple(r) for r in trailing.read_error_alerts(spark, f"{tmp_path}/out").orderBy("source", "opened_ts").collect()] == want
 
 
+def test_rows_carried_into_a_bucket_are_combined():
+    minute = trailing.MINUTE_US
+    rows = pd.DataFrame({"source": ["a", "b", None, "a"], "at": [0, 5, 7, 3 * minute]})
+    changes = trailing.count_changes(rows, minute)
+    carried = changes[changes["at"] == changes["bucket"] * minute - 1]
+    found = {(s, b): n for s, b, n in zip(carried["source"].fillna("none"), carried["bucket"], carried["change"])}
+    assert len(found) == len(carried)
+    assert found == {(s, b): 2 if s == "a" and 4 <= b <= 60 else 1 for s in ("a", "b", "none") for b in range(1, 64 if s == "a" else 61)}
+
+
 def test_sources_share_the_keys_of_the_state(spark, tmp_path):
     rows = [(f"source {i}", n, START + n * TICK, "[x] [ERROR] broken") for i in range(200) for n in range(3)]
     spark.createDataFrame(rows, RECEIVED_LINES).write.parquet(f"{tmp_path}/in")
