@@ -4,17 +4,19 @@ Pages of one host come from the same templates. Each page becomes a stream of
 tags and text slots. Repeated groups are folded, and all distinct streams of a
 host are aligned one after the other: what only some pages have becomes optional.
 The outcome is a union-free regular expression, the host's wrapper. It also
-tells for each slot whether the pages show their article there, so a page
-with missing or broken landmarks is still read like its neighbours.
+tells for each slot whether the pages show their article there. Every page is
+read through it, so one with missing or misplaced landmarks is still read like
+its neighbours.
 """
 
 from __future__ import annotations
 
 import html
 import json
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,6 +28,8 @@ from logloom.llm.components import saved
 MERGED_AT_ONCE = 16
 #: Characters in a table of one or a few rows for each host up to which every task may hold it whole.
 SMALL_TABLE = 16_000_000
+#: Wrappers that a task remembers, and page structures for each of them.
+REMEMBERED = 200
 #: Longest group of tokens that is looked for as a repeated one.
 LONGEST_GROUP = 8
 
@@ -56,7 +60,8 @@ def blocks(page: str) -> Iterator[tuple[str, str | None, str]]:
 
     A slot holds the text of one block, with character references decoded and
     white space reduced. Its region is ``aside`` within menus, adverts and
-    the like, ``article`` within an article, else ``open``.
+    the like, ``article`` within an article, else ``open``. Its token names
+    the element around it, so that texts of unlike elements are never aligned.
     """
     stack: list[tuple[str, str]] = []
     region, text, last = "open", [], 0
@@ -64,7 +69,8 @@ def blocks(page: str) -> Iterator[tuple[str, str | None, str]]:
     def slot():
         own = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        return [("text", own, region)] if own else []
+        around = "aside" if region == "aside" else stack[-1][0] if stack else ""
+        return [(f"text in {around}", own, region)] if own else []
 
     for m in _TOKEN.finditer(page):
         text.append(page[last : m.start()])
@@ -120,19 +126,42 @@ def folded(tokens: list[str], votes: list[int]) -> tuple[list[Element], list[int
 
 
 def aligned(wrapper: list[Element], page: list[Element]) -> tuple[list[Element], dict[int, int]]:
-    """The wrapper widened to also fit a page, and where in it each of the page's elements went."""
+    """The wrapper widened to also fit a page, and where in it each of the page's elements went.
+
+    Both are read side by side. Where they differ, each is searched for the
+    element that the other one has there; what the nearer find skips is optional.
+    """
+    places: tuple[dict[str, list[int]], dict[str, list[int]]] = ({}, {})
+    for side, elements in zip(places, (wrapper, page)):
+        for at, element in enumerate(elements):
+            side.setdefault(element[0], []).append(at)
+
+    def ahead(side: int, tokens: str, since: int) -> float:
+        found = places[side].get(tokens, ())
+        at = bisect_left(found, since)
+        return found[at] - since if at < len(found) else math.inf
+
     out, place = [], {}
-    matcher = SequenceMatcher(None, [e[0] for e in wrapper], [e[0] for e in page], autojunk=False)
-    for kind, a, b, c, d in matcher.get_opcodes():
-        if kind == "equal":
-            for known, own in zip(wrapper[a:b], range(c, d)):
-                place[own] = len(out)
-                out.append([known[0], known[1] or page[own][1], known[2] or page[own][2], known[3] + page[own][3]])
+    i = j = 0
+    while i < len(wrapper) or j < len(page):
+        known, own = wrapper[i] if i < len(wrapper) else None, page[j] if j < len(page) else None
+        if known and own and known[0] == own[0]:
+            place[j] = len(out)
+            out.append([known[0], known[1] or own[1], known[2] or own[2], known[3] + own[3]])
+            i, j = i + 1, j + 1
             continue
-        out += [[tokens, repeats, True, votes] for tokens, repeats, _, votes in wrapper[a:b]]
-        for own in range(c, d):
-            place[own] = len(out)
-            out.append([page[own][0], page[own][1], True, page[own][3]])
+        # an element that the other side lacks from here on is passed alone
+        in_wrapper, in_page = ahead(0, own[0], i) if own else 0, ahead(1, known[0], j) if known else 0
+        if known and (not own or in_page == math.inf or in_wrapper <= in_page):
+            skipped = in_wrapper if own and in_wrapper <= in_page < math.inf else 1
+            out += [[*element[:2], True, element[3]] for element in wrapper[i : i + skipped]]
+            i += skipped
+        else:
+            skipped = in_page if known and in_page < in_wrapper < math.inf else 1
+            for own in page[j : j + skipped]:
+                place[j] = len(out)
+                out.append([*own[:2], True, own[3]])
+                j += 1
     return out, place
 
 
@@ -144,7 +173,9 @@ def _stream(page: str) -> tuple[list[tuple[str, str | None, str]], list[Element]
     tokens = list(blocks(page))
     # text outside the article of a page is known to be none; without an article, nothing is known
     votes = {"article": 1, "open": -1 if _has_article(tokens) else 0, "aside": -1}
-    return tokens, *folded([t[0] for t in tokens], [votes[t[2]] if t[1] else 0 for t in tokens])
+    elements, owner = folded([t[0] for t in tokens], [votes[t[2]] if t[1] else 0 for t in tokens])
+    # a page has one vote on an element, however often it repeats
+    return tokens, [[*element[:3], (element[3] > 0) - (element[3] < 0)] for element in elements], owner
 
 
 def infer(pages: list[str]) -> list[Element]:
@@ -166,19 +197,32 @@ def expression(wrapper: list[Element]) -> str:
     return " ".join(f"({e[0]}){marks[bool(e[1]), bool(e[2])]}" for e in wrapper)
 
 
-def extract(page: str, wrapper: list[Element]) -> str:
-    """The article text of one page, read through the wrapper of its host."""
+def extract(page: str, wrapper: list[Element], known: dict | None = None) -> str:
+    """The article text of one page, read through the wrapper of its host.
+
+    The wrapper tells where the other pages have their article. Where that
+    agrees with the page's own landmarks, these give its exact bounds. A page
+    without any, or with most of its article outside them, as when only teasers
+    are marked, is read by the wrapper alone. ``known`` keeps the votes of the
+    other pages for each structure, so that pages built alike are aligned once.
+    """
     tokens, elements, owner = _stream(page)
-    if _has_article(tokens):
-        return " ".join(text for _, text, region in tokens if text and region == "article")
-    # no landmark of its own: the slots where other pages of the host have their article, and unknown ones next to them
-    widened, place = aligned(wrapper, elements)
-    slots = [(text, -1 if region == "aside" else widened[place[own]][3]) for (_, text, region), own in zip(tokens, owner) if text]
-    votes = [vote for _, vote in slots]
+    known = {} if known is None else known
+    shape = tuple(map(tuple, elements))
+    if shape not in known:
+        widened, place = aligned(wrapper, elements)
+        # the page's own vote is in the wrapper, and was added once more by aligning
+        known[shape] = [widened[place[own]][3] - 2 * element[3] if wrapper else 0 for own, element in enumerate(elements)]
+    slots = [(text, region, known[shape][own]) for (_, text, region), own in zip(tokens, owner) if text]
+    inside = sum(len(text) for text, region, _ in slots if region == "article")
+    if inside and inside >= sum(len(text) for text, region, vote in slots if region == "open" and vote > 0):
+        return " ".join(text for text, region, _ in slots if region == "article")
+    # the slots where other pages of the host have their article, and unknown ones next to them
+    votes = [-1 if region == "aside" or (region == "article" and vote <= 0) else vote for _, region, vote in slots]
     if max(votes, default=0) > 0:
         beside = zip(_follows_article(votes), reversed(_follows_article(votes[::-1])))
-        return " ".join(text for (text, _), near in zip(slots, beside) if any(near))
-    return " ".join(text for _, text, region in tokens if text and region == "open")
+        return " ".join(text for (text, _, _), near in zip(slots, beside) if any(near))
+    return " ".join(text for text, region, _ in slots if region == "open")
 
 
 def _follows_article(votes: list[int]) -> list[bool]:
@@ -207,43 +251,37 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     host = F.coalesce(F.lower(F.regexp_extract(url_col, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"), host.alias("host"))
 
-    def bare(batches):
-        for batch in batches:
-            found = {own for own, text in zip(batch.column(0).to_pylist(), batch.column(1)) if not _has_article(list(blocks(text.as_py())))}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["host"])
-
     def shapes(batches):
         for batch in batches:
             found = set()
             for own, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                elements = [[tokens, repeats, optional, (votes > 0) - (votes < 0)] for tokens, repeats, optional, votes in _stream(text.as_py())[1]]
-                found.add((own, json.dumps(elements)))
+                found.add((own, json.dumps(_stream(text.as_py())[1])))
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in zip(*sorted(found))] or [pa.array([], pa.string())] * 2, ["host", "wrapper"])
 
     def merge(table):
         texts = sorted(table["wrapper"].to_pylist(), key=lambda t: (-len(t), t))
         return pa.table({"host": table["host"][:1], "wrapper": [json.dumps(merged([json.loads(t) for t in texts]))]})
 
-    # only hosts with pages that lack an article need a wrapper
-    asking = _small_or_shuffled(rows.select("host", "html").mapInArrow(bare, "host string").distinct(), "host")
-    wrappers = rows.join(asking, "host", "left_semi").select("host", "html").mapInArrow(shapes, "host string, wrapper string")
-    wrappers = saved(wrappers.distinct())
+    wrappers = saved(rows.select("host", "html").mapInArrow(shapes, "host string, wrapper string").distinct())
     while (most := wrappers.groupBy("host").count().agg(F.max("count")).first()[0] or 0) > 1:
         part = F.pmod(F.xxhash64("wrapper"), F.lit(-(-most // MERGED_AT_ONCE)))
         wrappers = saved(wrappers.groupBy("host", part.alias("part")).applyInArrow(merge, "host string, wrapper string"))
     wrappers = _small_or_shuffled(wrappers, "host", "wrapper")
 
     def read(batches):
-        known: dict[str, list[Element]] = {}
+        known: dict[str, tuple[list[Element], dict]] = {}
         for batch in batches:
             ids, urls, texts, written = batch.columns
             out = []
             for text, wrapper in zip(texts, written):
                 wrapper = wrapper.as_py() or "[]"
                 if wrapper not in known:
-                    known = {} if len(known) > 1000 else known
-                    known[wrapper] = json.loads(wrapper)
-                out.append(extract(text.as_py(), known[wrapper]))
+                    known = {} if len(known) >= REMEMBERED else known
+                    known[wrapper] = json.loads(wrapper), {}
+                elements, votes = known[wrapper]
+                if len(votes) >= REMEMBERED:
+                    votes.clear()
+                out.append(extract(text.as_py(), elements, votes))
             yield pa.RecordBatch.from_arrays([ids, urls, pa.array(out, pa.string()), pa.array(map(len, out), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
     kind = pages.schema[id_col].dataType.simpleString()

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -226,6 +227,24 @@ def test_layout_names_mark_no_aside():
         assert page_wrappers.extract(page, []) == "Text"
 
 
+def test_wrapper_decides_where_only_a_teaser_is_marked_as_article(spark):
+    page = "<body><div>Slogan</div><{0}><h1>Title</h1><p>First part</p>{1}<p>Second part</p></{0}>{2}<footer>End</footer></body>"
+    teaser = "<section><article><h3>Next</h3></article></section>"
+    rows = [page.format("article", extra, "") for extra in ("", "<ul><li>Item</li></ul>", "<h2>Part</h2>")] + [page.format("div", "<pre>Code</pre>", teaser)]
+    pages = spark.createDataFrame([(i, "https://a.example.test/", html) for i, html in enumerate(rows)], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_wrappers.main_text(pages).collect()}
+    assert found == {i: f"Title First part {extra}Second part" for i, extra in enumerate(("", "Item ", "Part ", "Code "))}
+
+
+def test_long_pages_are_aligned_quickly():
+    names = [f"<h{2 + i * i % 5}>Head</h{2 + i * i % 5}><p>{i}</p>" for i in range(5000)]
+    pages = [f"<article>{''.join(part)}</article>" for part in (names, names[::-1], names[100:])]
+    begin = time.process_time()
+    wrapper = page_wrappers.infer(pages)
+    assert page_wrappers.extract(pages[2], wrapper).endswith("Head 4999")
+    assert time.process_time() - begin < 10
+
+
 def test_pages_read_alike_with_small_and_large_host_tables(spark, monkeypatch):
     page = "<body><nav>Menu</nav><{0}><p>Page {1}</p></{0}></body>"
     rows = [(i, f"https://site{i % 3}.example.test/{i}", page.format("article" if i % 4 else "div", i)) for i in range(24)]
