@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,12 @@ def _serialized(encoder: WordEncoder, texts: pa.Array, end_id: int, kind: str) -
     return [ids[begin:end].tobytes() for begin, end in zip(at[:-1], at[1:])]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordEncoder:
+    """One encoder for all tasks that a Python worker runs, so that it keeps the words it has learned."""
+    return WordEncoder(Tokenizer.from_str(definition))
+
+
 def _trained(samples: list[bytes]) -> bytes:
     """A zstandard dictionary; too few samples to train on serve as one themselves."""
     try:
@@ -91,7 +98,7 @@ def write(docs: DataFrame, tokenizer_file: str, path: str, end_id: int, id_col:
 
     def compress(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
-        own = WordEncoder(Tokenizer.from_str(definition.value))
+        own = _encoder(definition.value)
         packer = zstandard.ZstdCompressor(level=6, dict_data=zstandard.ZstdCompressionDict(content), write_content_size=True)
         width = np.dtype(kind).itemsize
         for batch in batches:
