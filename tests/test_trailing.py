@@ -80,6 +80,21 @@ def test_rows_carried_into_a_bucket_are_combined():
     assert found == {(s, b): 2 if s == "a" and 4 <= b <= 60 else 1 for s in ("a", "b", "none") for b in range(1, 64 if s == "a" else 61)}
 
 
+def test_changes_are_combined_over_many_rows():
+    """Rows spread over a day, in small batches: every bucket gets one row of arrays that hold all changes."""
+    minute = trailing.MINUTE_US
+    rows = pd.DataFrame({"source": [["a", None, "b"][i % 3] for i in range(600)], "at": [i * 144_000_007 for i in range(600)], "share": 0})
+    found = pd.concat(trailing.packed_changes((rows[i : i + 10] for i in range(0, 600, 10)), minute))
+    assert found["bucket"].is_unique
+    whole = trailing.count_changes(rows, minute)
+    want = sorted(zip(whole["bucket"], whole["source"].fillna("none"), whole["at"], whole["change"]))
+    got = []
+    for bucket, changes in found.groupby("bucket"):
+        names, source, at, change = trailing.unpacked(["z"], changes)
+        got += [(bucket, names[s] or "none", t, c) for s, t, c in zip(source, at, change)]
+    assert sorted(got) == want
+
+
 def test_sources_share_the_keys_of_the_state(spark, tmp_path):
     rows = [(f"source {i}", n, START + n * TICK, "[x] [ERROR] broken") for i in range(200) for n in range(3)]
     spark.createDataFrame(rows, RECEIVED_LINES).write.parquet(f"{tmp_path}/in")
