@@ -12,7 +12,7 @@ from logloom.operators.history_sql import (
 )
 from logloom.operators.parsing_sql import ARRIVAL_LATENESS_SQL, PRODUCER_ACTIVITY_SESSIONS_SQL
 from logloom.operators.thresholds_sql import APPLY_LEVEL_CHANGES_SQL
-from logloom.plans.ordered import running, time_splits
+from logloom.plans.ordered import large_keys, running, time_splits, with_block
 from logloom.sources.tables import read_table
 
 from .brute import _us, report_timeline
@@ -124,3 +124,13 @@ def test_running_totals_store_no_more_than_their_rows(spark, monkeypatch):
     found = running(rows, ["key"], "block", ["id"], {"total": ("sum", "id"), "least": ("min", F.col("id") + 1)})
     assert stored == [["id", "key", "block"]]
     assert {(r.id, r.total, r.least) for r in found.collect()} == {(i, sum(range(i % 3, i + 1, 3)), i % 3 + 1) for i in range(100)}
+
+
+def test_only_large_keys_are_cut_into_blocks(spark):
+    keys = ["large"] * 400 + [f"small {i}" for i in range(50)] * 4 + [None] * 4
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "key string, id long").withColumn("at", F.timestamp_micros("id"))
+    splits = [100.0 * i for i in range(1, 6)]
+    large = large_keys(rows, ["key"], splits)
+    blocks = with_block(rows, F.col("at"), splits, "block", ["key"], large).groupBy("key").agg(F.count_distinct("block").alias("n"))
+    assert len(large) == 1
+    assert {r.key: r.n for r in blocks.collect()} == {k: 4 if k == "large" else 1 for k in keys}
