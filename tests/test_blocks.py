@@ -134,3 +134,11 @@ def test_only_large_keys_are_cut_into_blocks(spark):
     blocks = with_block(rows, F.col("at"), splits, "block", ["key"], large).groupBy("key").agg(F.count_distinct("block").alias("n"))
     assert len(large) == 1
     assert {r.key: r.n for r in blocks.collect()} == {k: 4 if k == "large" else 1 for k in keys}
+
+
+def test_count_reports_store_the_running_totals_once(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("'a' AS source", "id AS seq", "timestamp_seconds(id * 60) AS arrival_ts", "1 AS rank", "10L AS message_length")
+    stored, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda self, *args: stored.append(self) or checkpoint(self, *args))
+    assert timeline.timeout_reports(rows, 10, None).count() == 4
+    assert len(stored) == 1
